@@ -286,3 +286,30 @@ def exact_amount_percentiles(df: DataFrame, probabilities=(0.5, 0.9, 0.99)) -> D
         for p, name in zip(probabilities, names)
     ]
     return cum.groupBy("category").agg(F.max("_n").alias("n"), *aggs)
+
+
+def customer_concentration(df: DataFrame, top_fraction: float = 0.1) -> DataFrame:
+    """Share of turnover held by the top ceil(N * top_fraction) customers by turnover.
+
+    Customers are ranked with a distributed sort and gap-free numbering, so
+    the top slice is never gathered in one task; ties at the cut do not
+    change the sum.
+    """
+    from txnflow.operators.chunking import number_rows
+
+    per_customer = _with_amount(df).groupBy("customer_id").agg(money_sum(_AMOUNT).alias("turnover"))
+    n = per_customer.agg(F.count(F.lit(1))).scalar()
+    cut = F.ceil(n * F.lit(top_fraction).cast("decimal(12,6)"))
+    ranked = number_rows(per_customer, [F.col("turnover").desc(), F.col("customer_id")])
+    exact = F.col("turnover").try_cast("decimal(38,6)")
+    total = F.sum(exact)
+    top = F.sum(F.when(F.col("_row_id") < cut, exact))
+    return ranked.agg(
+        F.count(F.lit(1)).alias("customers"),
+        cut.cast("bigint").alias("top_customers"),
+        F.try_divide(top.cast("double"), total.cast("double")).alias("top_share"),
+    ).select(
+        "customers",
+        F.when(F.col("customers") > 0, F.col("top_customers")).otherwise(F.lit(0)).cast("bigint").alias("top_customers"),
+        "top_share",
+    )

@@ -82,7 +82,7 @@ def refused_rows(typed: DataFrame, keys: Sequence[str] = TXN_KEY) -> DataFrame:
 
 def merge_keyed(existing: DataFrame, incoming: DataFrame, keys: Sequence[str] = TXN_KEY) -> DataFrame:
     """Existing rows whose key is not incoming, plus all incoming rows (which replace the rest)."""
-    kept = existing.join(incoming.select(*keys), list(keys), "left_anti")
+    kept = existing.join(incoming.select(*keys), list(keys), "left_anti").select(*existing.columns)
     return kept.unionByName(incoming.select(*existing.columns))
 
 

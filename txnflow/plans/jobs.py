@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnflow.operators import analytics, chunking, cleaning, keys, messages, metrics
+from txnflow.operators import analytics, approx, chunking, cleaning, customers, keys, messages, metrics, quality
+from txnflow.sources import csv_lines
 from txnflow.sources.parquet import read_table
 
 # Processing date stamped on clean rows by the reports below, so their
@@ -164,3 +165,96 @@ def message_decode_audit(spark, tables_dir):
 
 def message_key_conflicts(spark, tables_dir):
     return messages.message_key_conflicts(read_table(spark, tables_dir, "txn_messages"))
+
+
+# Estimates -------------------------------------------------------------------
+
+def approx_distinct_customers_daily(spark, tables_dir):
+    return approx.approx_distinct_customers_daily(_serving(spark, tables_dir))
+
+
+def approx_distinct_customers_monthly_by_category(spark, tables_dir):
+    return approx.approx_distinct_customers_monthly_by_category(_serving(spark, tables_dir))
+
+
+def approx_amount_quantiles(spark, tables_dir):
+    return approx.approx_amount_quantiles(_serving(spark, tables_dir))
+
+
+def approx_top_merchants(spark, tables_dir):
+    return approx.approx_top_merchants(_serving(spark, tables_dir))
+
+
+def customer_concentration(spark, tables_dir):
+    return analytics.customer_concentration(_serving(spark, tables_dir))
+
+
+# Customers -------------------------------------------------------------------
+
+def customer_dimension_latest(spark, tables_dir):
+    return customers.customer_dimension_latest(_serving(spark, tables_dir))
+
+
+def customer_attribute_history(spark, tables_dir):
+    return customers.customer_attribute_history(_serving(spark, tables_dir))
+
+
+def customer_attribute_conflicts(spark, tables_dir):
+    return customers.customer_attribute_conflicts(_clean(spark, tables_dir))
+
+
+def customer_identity_resolution(spark, tables_dir):
+    return customers.customer_identity_resolution(_clean(spark, tables_dir))
+
+
+# Data quality ----------------------------------------------------------------
+
+def raw_file_inventory(spark, tables_dir):
+    return quality.raw_file_inventory(read_table(spark, tables_dir, "txn_raw"))
+
+
+def raw_column_profile(spark, tables_dir):
+    return quality.raw_column_profile(read_table(spark, tables_dir, "txn_raw"))
+
+
+def raw_content_duplicates(spark, tables_dir):
+    return quality.raw_content_duplicates(read_table(spark, tables_dir, "txn_raw"))
+
+
+def late_arrivals(spark, tables_dir):
+    return quality.late_arrivals(_clean(spark, tables_dir, keep=("source_file", "line_no")))
+
+
+def merchant_category_spread(spark, tables_dir):
+    return quality.merchant_category_spread(_serving(spark, tables_dir))
+
+
+def landing_serving_reconcile(spark, tables_dir):
+    return quality.landing_serving_reconcile(read_table(spark, tables_dir, "txn_landing"), _serving(spark, tables_dir))
+
+
+def merchant_normalized_turnover(spark, tables_dir):
+    return quality.merchant_normalized_turnover(_clean(spark, tables_dir))
+
+
+def category_normalized_turnover(spark, tables_dir):
+    return quality.category_normalized_turnover(_clean(spark, tables_dir))
+
+
+# CSV exports -----------------------------------------------------------------
+
+def csv_typed_import(spark, tables_dir):
+    return csv_lines.typed_landing_rows(read_table(spark, tables_dir, "txn_csv_lines"))
+
+
+def csv_reject_quarantine(spark, tables_dir):
+    return csv_lines.csv_reject_quarantine(read_table(spark, tables_dir, "txn_csv_lines"))
+
+
+def landing_csv_import(spark, tables_dir):
+    return csv_lines.landing_csv_import(read_table(spark, tables_dir, "txn_csv_lines"))
+
+
+def keyed_table_load(spark, tables_dir):
+    existing = read_table(spark, tables_dir, "txn_landing")
+    return keys.keyed_table_load(existing, read_table(spark, tables_dir, "txn_raw"))
