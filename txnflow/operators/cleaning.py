@@ -36,10 +36,12 @@ REJECT_REASONS = (
 )
 
 
-def run_date_column(run_date: str | _dt.date | None) -> Column:
-    """The processing date: the given day, or the session's current date."""
+def run_date_column(run_date: str | _dt.date | Column | None) -> Column:
+    """The processing date: the given day or column, or the session's current date."""
     if run_date is None:
         return F.current_date()
+    if isinstance(run_date, Column):
+        return run_date.cast("date")
     return F.lit(str(run_date)).cast("date")
 
 

@@ -13,7 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txnflow.operators import analytics, approx, chunking, cleaning, customers, keys, messages, metrics, quality
-from txnflow.sources import csv_lines
+from txnflow.plans import pipelines
+from txnflow.session import new_work_dir
+from txnflow.sources import csv_lines, parquet
+from txnflow.sources.parquet import table_path
+from txnflow.sources.topics import Topic, stream_topic
+from txnflow.streaming import ingest, stateful
 from txnflow.sources.parquet import read_table
 
 # Processing date stamped on clean rows by the reports below, so their
@@ -258,3 +263,120 @@ def landing_csv_import(spark, tables_dir):
 def keyed_table_load(spark, tables_dir):
     existing = read_table(spark, tables_dir, "txn_landing")
     return keys.keyed_table_load(existing, read_table(spark, tables_dir, "txn_raw"))
+
+
+# Loads, exports and pipelines --------------------------------------------------
+
+def daily_clean_refresh(spark, tables_dir):
+    out = new_work_dir(spark, "clean")
+    return pipelines.daily_refresh(spark, table_path(tables_dir, "txn_raw"), out, REPORT_RUN_DATE, preview=0)
+
+
+def daily_drop_clean(spark, tables_dir):
+    out = new_work_dir(spark, "clean-by-drop")
+    return pipelines.backfill_drop_slices(spark, table_path(tables_dir, "txn_raw"), out)
+
+
+def landing_snapshot_export(spark, tables_dir):
+    target = new_work_dir(spark, "landing-snapshot")
+    parquet.snapshot_export(read_table(spark, tables_dir, "txn_landing"), target)
+    return parquet.read_latest(spark, target)
+
+
+def serving_snapshot_export(spark, tables_dir):
+    target = new_work_dir(spark, "serving-by-month")
+    written = parquet.month_partitioned_export(_serving(spark, tables_dir), target)
+    return spark.read.schema(written.schema).parquet(target).select(*written.columns)
+
+
+def publish_in_chunks(spark, tables_dir):
+    work = new_work_dir(spark, "publish")
+    topic = Topic("txn-clean", folder=f"{work}/topic")
+    pipelines.publish_in_chunks(_clean(spark, tables_dir), topic, f"{work}/outbox")
+    return pipelines.read_outbox(spark, f"{work}/outbox")
+
+
+def end_to_end_metrics(spark, tables_dir):
+    work = new_work_dir(spark, "end-to-end")
+    clean = pipelines.daily_refresh(spark, table_path(tables_dir, "txn_raw"), f"{work}/clean", REPORT_RUN_DATE, preview=0)
+    topic = Topic("txn-clean", folder=f"{work}/topic")
+    pipelines.publish_in_chunks(clean, topic, f"{work}/outbox")
+    table = ingest.run_ingest_to_end(spark, topic, ingest.IngestPaths.under(f"{work}/ingest"), starting_offsets="earliest")
+    return pipelines.dashboard_figures(table.read(), strict=False)
+
+
+# Streaming ---------------------------------------------------------------------
+
+def _messages_topic(tables_dir: str) -> Topic:
+    return Topic("txn-clean", folder=tables_dir, file_filter="txn_messages.parquet")
+
+
+def _ingest(spark, tables_dir, on_conflict="upsert"):
+    paths = ingest.IngestPaths.under(new_work_dir(spark, "ingest"))
+    table = ingest.run_ingest_to_end(
+        spark, _messages_topic(tables_dir), paths, starting_offsets="earliest",
+        on_conflict=on_conflict, initial=_serving(spark, tables_dir),
+    )
+    return table, paths
+
+
+def ingest_stream_upsert(spark, tables_dir):
+    table, _ = _ingest(spark, tables_dir)
+    return table.read()
+
+
+def ingest_rejects(spark, tables_dir):
+    _, paths = _ingest(spark, tables_dir)
+    return ingest.read_rejects(spark, paths.rejects)
+
+
+def ingest_stream_append(spark, tables_dir):
+    """Keys that stop the plain-append ingest: repeated in the topic or already served."""
+    records = read_table(spark, tables_dir, "txn_messages")
+    accepted = messages.decode_messages(records).where("status = 'ok'")
+    return ingest.append_violations(accepted, _serving(spark, tables_dir))
+
+
+def _run_upserting(spark, tables_dir, build, keys, name):
+    work = new_work_dir(spark, name)
+    records = stream_topic(spark, _messages_topic(tables_dir), f"{work}/checkpoint", "earliest")
+    query, table = stateful.start_upserting(spark, build(records), keys, f"{work}/table", f"{work}/checkpoint")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return table.read()
+
+
+def stream_dedup_replays(spark, tables_dir):
+    table = _run_upserting(spark, tables_dir, stateful.dedup_replays, ["key", "value"], "dedup")
+    return stateful.dedup_replays_text(table)
+
+
+def stream_turnover_by_day(spark, tables_dir):
+    return _run_upserting(spark, tables_dir, stateful.turnover_by_day, ["date"], "turnover-by-day")
+
+
+def stream_hourly_message_counts(spark, tables_dir):
+    return _run_upserting(spark, tables_dir, stateful.hourly_message_counts, ["window_start"], "hourly")
+
+
+def stream_customer_running_totals(spark, tables_dir):
+    return _run_upserting(spark, tables_dir, stateful.customer_running_totals, ["customer_id"], "customer-totals")
+
+
+def stream_late_purchases(spark, tables_dir):
+    return _run_upserting(spark, tables_dir, stateful.late_purchases, ["publish_day"], "late")
+
+
+def stream_archive_to_folder(spark, tables_dir):
+    work = new_work_dir(spark, "archive")
+    records = stream_topic(spark, _messages_topic(tables_dir), f"{work}/checkpoint", "earliest")
+    query = stateful.start_archive(records, f"{work}/archive", f"{work}/checkpoint")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    archived = spark.read.parquet(f"{work}/archive")
+    return archived.select("partition", "offset", "timestamp", *messages.DECODED_FIELDS[:-1],
+                           archived["processing_date"].cast("date").alias("processing_date"))
