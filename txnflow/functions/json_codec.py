@@ -47,15 +47,27 @@ def encode_json(*cols: str) -> Column:
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is exactly one complete JSON object.
 
-    Bare NaN and Infinity number tokens, which the encoder writes for
-    non-finite amounts, are accepted.
+    ``try_parse_json`` stops after the first complete value and ignores what
+    follows, so the text is also parsed wrapped in more brackets than it has
+    closing brackets outside strings: any trailing content then breaks the
+    wrapper. ``json_array_length`` of the text in one bracket pair must be 1,
+    which rules out a list of several values. Bare NaN and Infinity number
+    tokens, which the encoder writes for non-finite amounts, are accepted.
     """
     standard = F.regexp_replace(text, r"(:\s*)-?(?:Infinity|NaN)(\s*[,}])", "$1 0$2")
-    return F.coalesce(F.try_parse_json(standard).isNotNull() & text.rlike(r"^\s*\{"), F.lit(False))
+    outside_strings = F.regexp_replace(standard, r'"(?:[^"\\]|\\.)*+"', "")
+    closers = F.length(outside_strings) - F.length(F.regexp_replace(outside_strings, r"[\]}]", ""))
+    depth = closers + 1
+    wrapped = F.concat(F.repeat(F.lit("["), depth), standard, F.repeat(F.lit("]"), depth))
+    single = F.json_array_length(F.concat(F.lit("["), standard, F.lit("]"))) == 1
+    valid = F.try_parse_json(wrapped).isNotNull() & single & text.rlike(r"^\s*\{")
+    return F.coalesce(valid, F.lit(False))
 
 
-def decode_payload(text: Column) -> Column:
+def decode_payload(text: Column | str) -> Column:
     """Struct of the nine payload fields (clean names and types); all NULL unless an object."""
+    if isinstance(text, str):
+        text = F.col(text)
     parsed = F.from_json(text, PAYLOAD_DDL)
     obj = is_json_object(text)
     fields = []

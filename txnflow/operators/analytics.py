@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from txnflow.functions.money import money_avg, money_sum
 from txnflow.operators.ranking import exact_running_sum, top_k_with_ties
 
-_AMOUNT = F.col("transaction_amount")
+def _amount():
+    return F.col("transaction_amount")
 
 
 def _with_amount(df: DataFrame) -> DataFrame:
-    return df.where(_AMOUNT.isNotNull())
+    return df.where(_amount().isNotNull())
 
 
 def customer_summary(df: DataFrame) -> DataFrame:
@@ -29,8 +30,8 @@ def customer_summary(df: DataFrame) -> DataFrame:
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
         F.count(F.lit(1)).alias("purchases"),
-        money_sum(_AMOUNT).alias("turnover"),
-        money_avg(_AMOUNT).alias("avg_ticket"),
+        money_sum(_amount()).alias("turnover"),
+        money_avg(_amount()).alias("avg_ticket"),
     )
 
 
@@ -40,7 +41,7 @@ def top_merchants_by_turnover(df: DataFrame, k: int = 20) -> DataFrame:
         _with_amount(df)
         .where(F.col("merchant_name").isNotNull())
         .groupBy("merchant_name")
-        .agg(money_sum(_AMOUNT).alias("turnover"), F.count(F.lit(1)).alias("purchases"))
+        .agg(money_sum(_amount()).alias("turnover"), F.count(F.lit(1)).alias("purchases"))
     )
     ranked = top_k_with_ties(per_merchant, [], ["merchant_name"], "turnover", k)
     return ranked.select("merchant_name", "turnover", "purchases", F.col("rank").cast("int"))
@@ -51,7 +52,7 @@ def top_customers_by_year(df: DataFrame, k: int = 10) -> DataFrame:
     per_customer = (
         _with_amount(df)
         .groupBy(F.year("date").alias("year"), "customer_id")
-        .agg(money_sum(_AMOUNT).alias("turnover"), F.count(F.lit(1)).alias("purchases"))
+        .agg(money_sum(_amount()).alias("turnover"), F.count(F.lit(1)).alias("purchases"))
     )
     ranked = top_k_with_ties(per_customer, ["year"], ["customer_id"], "turnover", k)
     return ranked.select(
@@ -61,7 +62,7 @@ def top_customers_by_year(df: DataFrame, k: int = 10) -> DataFrame:
 
 def _daily(df: DataFrame) -> DataFrame:
     return _with_amount(df).groupBy("date").agg(
-        money_sum(_AMOUNT).alias("turnover"), F.count(F.lit(1)).alias("purchases")
+        money_sum(_amount()).alias("turnover"), F.count(F.lit(1)).alias("purchases")
     )
 
 
@@ -108,7 +109,7 @@ def weekday_profile(df: DataFrame) -> DataFrame:
         .agg(
             F.countDistinct("date").alias("days"),
             F.count(F.lit(1)).alias("purchases"),
-            money_sum(_AMOUNT).alias("turnover"),
+            money_sum(_amount()).alias("turnover"),
         )
         .withColumn("avg_daily_turnover", F.try_divide(F.col("turnover"), F.col("days").cast("double")))
         .select(F.col("weekday").cast("int"), "days", "purchases", "turnover", "avg_daily_turnover")
@@ -204,20 +205,20 @@ def age_band_ticket(df: DataFrame) -> DataFrame:
     )
     return (
         aged.groupBy((F.floor(F.col("_age") / 10) * 10).cast("int").alias("band_start"))
-        .agg(F.count(F.lit(1)).alias("purchases"), money_sum(_AMOUNT).alias("turnover"))
+        .agg(F.count(F.lit(1)).alias("purchases"), money_sum(_amount()).alias("turnover"))
         .withColumn("avg_ticket", F.try_divide(F.col("turnover"), F.col("purchases").cast("double")))
     )
 
 
 def refund_summary(df: DataFrame) -> DataFrame:
     """Per category: purchases, refunds (negative amounts), refunded amount and refund rate."""
-    refund = F.when(_AMOUNT < 0, -_AMOUNT)
+    refund = F.when(_amount() < 0, -_amount())
     return (
-        df.where(F.col("category").isNotNull() & _AMOUNT.isNotNull())
+        df.where(F.col("category").isNotNull() & _amount().isNotNull())
         .groupBy("category")
         .agg(
             F.count(F.lit(1)).alias("purchases"),
-            F.count_if(_AMOUNT < 0).alias("refunds"),
+            F.count_if(_amount() < 0).alias("refunds"),
             F.coalesce(money_sum(refund), F.lit(0.0)).alias("refunded"),
         )
         .withColumn("refund_rate", F.col("refunds") / F.col("purchases"))
@@ -231,7 +232,7 @@ def monthly_turnover_by_category(df: DataFrame) -> DataFrame:
         .groupBy(F.trunc("date", "month").alias("month"), "category")
         .agg(
             F.count(F.lit(1)).alias("purchases"),
-            money_sum(_AMOUNT).alias("turnover"),
+            money_sum(_amount()).alias("turnover"),
             F.countDistinct("customer_id").alias("customers"),
         )
     )
@@ -247,21 +248,21 @@ def turnover_rollup_category_gender(df: DataFrame) -> DataFrame:
     return (
         _with_amount(df)
         .rollup("category", "gender")
-        .agg(level.alias("level"), F.count(F.lit(1)).alias("purchases"), money_sum(_AMOUNT).alias("turnover"))
+        .agg(level.alias("level"), F.count(F.lit(1)).alias("purchases"), money_sum(_amount()).alias("turnover"))
         .select("level", "category", "gender", "purchases", "turnover")
     )
 
 
 def amount_outliers(df: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Purchases more than ``threshold`` population deviations from their category's mean."""
-    kept = df.where(F.col("category").isNotNull() & _AMOUNT.isNotNull())
+    kept = df.where(F.col("category").isNotNull() & _amount().isNotNull())
     stats = kept.groupBy("category").agg(
-        F.avg(_AMOUNT).alias("_mean"), F.stddev_pop(_AMOUNT).alias("_sd")
+        F.avg(_amount()).alias("_mean"), F.stddev_pop(_amount()).alias("_sd")
     )
-    z = (_AMOUNT - F.col("_mean")) / F.col("_sd")
+    z = (_amount() - F.col("_mean")) / F.col("_sd")
     return (
         kept.join(stats, "category")
-        .where((F.col("_sd") > 0) & (F.abs(_AMOUNT - F.col("_mean")) > threshold * F.col("_sd")))
+        .where((F.col("_sd") > 0) & (F.abs(_amount() - F.col("_mean")) > threshold * F.col("_sd")))
         .select("customer_id", "date", "category", "transaction_amount", z.alias("z"))
     )
 
@@ -272,7 +273,7 @@ def exact_amount_percentiles(df: DataFrame, probabilities=(0.5, 0.9, 0.99)) -> D
     Amounts are first counted per (category, amount), so the ordered window
     runs over distinct values rather than over every purchase.
     """
-    kept = df.where(F.col("category").isNotNull() & _AMOUNT.isNotNull())
+    kept = df.where(F.col("category").isNotNull() & _amount().isNotNull())
     freq = kept.groupBy("category", "transaction_amount").agg(F.count(F.lit(1)).alias("_cnt"))
     w = Window.partitionBy("category").orderBy("transaction_amount").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -297,7 +298,7 @@ def customer_concentration(df: DataFrame, top_fraction: float = 0.1) -> DataFram
     """
     from txnflow.operators.chunking import number_rows
 
-    per_customer = _with_amount(df).groupBy("customer_id").agg(money_sum(_AMOUNT).alias("turnover"))
+    per_customer = _with_amount(df).groupBy("customer_id").agg(money_sum(_amount()).alias("turnover"))
     n = per_customer.agg(F.count(F.lit(1))).scalar()
     cut = F.ceil(n * F.lit(top_fraction).cast("decimal(12,6)"))
     ranked = number_rows(per_customer, [F.col("turnover").desc(), F.col("customer_id")])
