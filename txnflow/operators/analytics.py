@@ -314,3 +314,157 @@ def customer_concentration(df: DataFrame, top_fraction: float = 0.1) -> DataFram
         F.when(F.col("customers") > 0, F.col("top_customers")).otherwise(F.lit(0)).cast("bigint").alias("top_customers"),
         "top_share",
     )
+
+
+# Reference SQL (DuckDB dialect) over the serving table, stating each report
+# plainly for tests; the Spark versions above are what runs.
+CUSTOMER_SUMMARY_SQL = """
+SELECT customer_id, min(date) AS first_date, max(date) AS last_date, count(*) AS purchases,
+       sum(transaction_amount) AS turnover, avg(transaction_amount) AS avg_ticket
+FROM serving_txn GROUP BY customer_id
+"""
+
+TOP_MERCHANTS_BY_TURNOVER_SQL = """
+WITH m AS (
+  SELECT merchant_name, sum(transaction_amount) AS turnover, count(*) AS purchases
+  FROM serving_txn WHERE merchant_name IS NOT NULL AND transaction_amount IS NOT NULL
+  GROUP BY merchant_name),
+r AS (SELECT *, CAST(rank() OVER (ORDER BY turnover DESC) AS INTEGER) AS rank FROM m)
+SELECT merchant_name, turnover, purchases, rank FROM r WHERE rank <= 20
+"""
+
+TOP_CUSTOMERS_BY_YEAR_SQL = """
+WITH c AS (
+  SELECT CAST(year(date) AS INTEGER) AS year, customer_id, sum(transaction_amount) AS turnover,
+         count(*) AS purchases
+  FROM serving_txn WHERE transaction_amount IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY year ORDER BY turnover DESC) AS INTEGER) AS rank FROM c)
+SELECT year, customer_id, turnover, purchases, rank FROM r WHERE rank <= 10
+"""
+
+DAILY_TURNOVER_RUNNING_TOTAL_SQL = """
+WITH d AS (SELECT date, sum(transaction_amount) AS turnover FROM serving_txn
+           WHERE transaction_amount IS NOT NULL GROUP BY date)
+SELECT date, turnover, sum(turnover) OVER (ORDER BY date) AS running_turnover FROM d
+"""
+
+TURNOVER_MOVING_AVERAGE_7D_SQL = """
+WITH d AS (SELECT date, sum(transaction_amount) AS turnover FROM serving_txn
+           WHERE transaction_amount IS NOT NULL GROUP BY date)
+SELECT date, turnover,
+       sum(turnover) OVER (ORDER BY date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) / 7 AS avg_7d
+FROM d
+"""
+
+DAY_OVER_DAY_CHANGE_SQL = """
+WITH d AS (SELECT date, sum(transaction_amount) AS turnover FROM serving_txn
+           WHERE transaction_amount IS NOT NULL GROUP BY date),
+l AS (SELECT date, turnover, lag(date) OVER (ORDER BY date) AS prev_date,
+             lag(turnover) OVER (ORDER BY date) AS prev_turnover FROM d)
+SELECT date, turnover, prev_date, prev_turnover, turnover - prev_turnover AS change,
+       (turnover - prev_turnover) / nullif(prev_turnover, 0) AS change_ratio
+FROM l
+"""
+
+WEEKDAY_PROFILE_SQL = """
+SELECT CAST(isodow(date) AS INTEGER) AS weekday, count(DISTINCT date) AS days, count(*) AS purchases,
+       sum(transaction_amount) AS turnover, sum(transaction_amount) / count(DISTINCT date) AS avg_daily_turnover
+FROM serving_txn WHERE transaction_amount IS NOT NULL GROUP BY 1
+"""
+
+PURCHASE_INTERVALS_SQL = """
+WITH d AS (SELECT DISTINCT customer_id, date FROM serving_txn WHERE date IS NOT NULL),
+g AS (SELECT customer_id, date, date - lag(date) OVER (PARTITION BY customer_id ORDER BY date) AS gap FROM d)
+SELECT customer_id, count(*) AS purchase_days,
+       (max(date) - min(date)) / (count(*) - 1) AS mean_gap_days, CAST(max(gap) AS INTEGER) AS max_gap_days
+FROM g GROUP BY customer_id HAVING count(*) >= 2
+"""
+
+COHORT_RETENTION_SQL = """
+WITH f AS (SELECT customer_id, date_trunc('month', min(date)) AS cohort_month FROM serving_txn GROUP BY 1),
+a AS (SELECT DISTINCT customer_id, date_trunc('month', date) AS month FROM serving_txn WHERE date IS NOT NULL),
+j AS (SELECT f.cohort_month,
+             CAST((year(a.month) - year(f.cohort_month)) * 12 + month(a.month) - month(f.cohort_month) AS INTEGER) AS month_offset,
+             a.customer_id
+      FROM a JOIN f USING (customer_id)),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM f GROUP BY 1)
+SELECT CAST(j.cohort_month AS DATE) AS cohort_month, month_offset, count(*) AS customers, cohort_size,
+       count(*) / cohort_size AS retention
+FROM j JOIN s USING (cohort_month) GROUP BY j.cohort_month, month_offset, cohort_size
+"""
+
+NEW_VS_RETURNING_DAILY_SQL = """
+WITH f AS (SELECT customer_id, min(date) AS first_date FROM serving_txn GROUP BY 1),
+p AS (SELECT DISTINCT customer_id, date FROM serving_txn)
+SELECT date, count(*) AS customers, count(*) FILTER (WHERE date = first_date) AS new_customers,
+       count(*) - count(*) FILTER (WHERE date = first_date) AS returning_customers
+FROM p JOIN f USING (customer_id) GROUP BY date
+"""
+
+DISTINCT_CUSTOMERS_DAILY_SQL = """
+SELECT date, count(DISTINCT customer_id) AS customers, count(*) AS purchases FROM serving_txn GROUP BY date
+"""
+
+AGE_BAND_TICKET_SQL = """
+WITH a AS (
+  SELECT transaction_amount,
+         year(date) - year(birthdate)
+           - CASE WHEN month(date) < month(birthdate)
+                    OR (month(date) = month(birthdate) AND day(date) < day(birthdate)) THEN 1 ELSE 0 END AS age
+  FROM serving_txn
+  WHERE birthdate IS NOT NULL AND transaction_amount IS NOT NULL AND date IS NOT NULL)
+SELECT CAST(10 * floor(age / 10) AS INTEGER) AS band_start, count(*) AS purchases,
+       sum(transaction_amount) AS turnover, sum(transaction_amount) / count(*) AS avg_ticket
+FROM a WHERE age >= 0 GROUP BY 1
+"""
+
+REFUND_SUMMARY_SQL = """
+SELECT category, count(*) AS purchases, count(*) FILTER (WHERE transaction_amount < 0) AS refunds,
+       coalesce(sum(-transaction_amount) FILTER (WHERE transaction_amount < 0), 0) AS refunded,
+       count(*) FILTER (WHERE transaction_amount < 0) / count(*) AS refund_rate
+FROM serving_txn WHERE category IS NOT NULL AND transaction_amount IS NOT NULL GROUP BY category
+"""
+
+MONTHLY_TURNOVER_BY_CATEGORY_SQL = """
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, category, count(*) AS purchases,
+       sum(transaction_amount) AS turnover, count(DISTINCT customer_id) AS customers
+FROM serving_txn WHERE transaction_amount IS NOT NULL GROUP BY 1, 2
+"""
+
+TURNOVER_ROLLUP_CATEGORY_GENDER_SQL = """
+SELECT CASE grouping(category, gender) WHEN 0 THEN 'category_gender' WHEN 1 THEN 'category' ELSE 'total' END AS level,
+       category, gender, count(*) AS purchases, sum(transaction_amount) AS turnover
+FROM serving_txn WHERE transaction_amount IS NOT NULL
+GROUP BY ROLLUP (category, gender)
+"""
+
+AMOUNT_OUTLIERS_SQL = """
+WITH k AS (SELECT * FROM serving_txn WHERE category IS NOT NULL AND transaction_amount IS NOT NULL),
+s AS (SELECT category, avg(transaction_amount) AS m, stddev_pop(transaction_amount) AS sd FROM k GROUP BY 1)
+SELECT customer_id, date, category, transaction_amount, (transaction_amount - m) / sd AS z
+FROM k JOIN s USING (category)
+WHERE sd > 0 AND abs(transaction_amount - m) > 3 * sd
+"""
+
+EXACT_AMOUNT_PERCENTILES_SQL = """
+WITH r AS (
+  SELECT category, transaction_amount AS a,
+         row_number() OVER (PARTITION BY category ORDER BY transaction_amount) AS rn,
+         count(*) OVER (PARTITION BY category) AS n
+  FROM serving_txn WHERE category IS NOT NULL AND transaction_amount IS NOT NULL)
+SELECT category, max(n) AS n,
+       min(a) FILTER (WHERE rn >= ceil(0.5 * n)) AS p50,
+       min(a) FILTER (WHERE rn >= ceil(0.9 * n)) AS p90,
+       min(a) FILTER (WHERE rn >= ceil(0.99 * n)) AS p99
+FROM r GROUP BY category
+"""
+
+CUSTOMER_CONCENTRATION_SQL = """
+WITH c AS (SELECT customer_id, sum(transaction_amount) AS t FROM serving_txn
+           WHERE transaction_amount IS NOT NULL GROUP BY 1),
+r AS (SELECT t, row_number() OVER (ORDER BY t DESC, customer_id) AS rn, count(*) OVER () AS n FROM c)
+SELECT (SELECT count(*) FROM c) AS customers,
+       CAST(ceil((SELECT count(*) FROM c) / 10) AS BIGINT) AS top_customers,
+       sum(t) FILTER (WHERE rn <= ceil(n / 10)) / nullif(sum(t), 0) AS top_share
+FROM r
+"""

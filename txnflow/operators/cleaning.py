@@ -157,3 +157,52 @@ def preview_rows(df: DataFrame, n: int = 5, order_by: Iterable[str] | None = Non
     for row in rows:
         print(row)
     return rows
+
+
+# Reference SQL (DuckDB dialect): the clean rows of txn_raw as a CTE named
+# clean, stating the parsing rules with regular expressions. Tests compare
+# the Spark jobs built on clean_transactions against queries over it.
+CLEAN_TXN_CTE = r"""
+WITH parsed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(customer_id, '[ \t\n\r\f\v]*[+-]?[0-9]+[ \t\n\r\f\v]*')
+         THEN TRY_CAST(trim(customer_id, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS BIGINT) END AS p_id,
+    CASE WHEN regexp_full_match(transaction_amount, '(?i)[ \t\n\r\f\v]*[+-]?nan[ \t\n\r\f\v]*') THEN 'NaN'::DOUBLE
+         WHEN regexp_full_match(transaction_amount, '(?i)[ \t\n\r\f\v]*\+?inf(inity)?[ \t\n\r\f\v]*') THEN 'Infinity'::DOUBLE
+         WHEN regexp_full_match(transaction_amount, '(?i)[ \t\n\r\f\v]*-inf(inity)?[ \t\n\r\f\v]*') THEN '-Infinity'::DOUBLE
+         WHEN regexp_full_match(transaction_amount, '[ \t\n\r\f\v]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\n\r\f\v]*')
+         THEN TRY_CAST(trim(transaction_amount, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS DOUBLE) END AS p_amount,
+    CASE WHEN regexp_full_match(birthdate, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(birthdate AS DATE) END AS p_birthdate,
+    CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(date AS DATE) END AS p_date,
+    (name IS NULL OR trim(name, ' ') = '' OR surname IS NULL OR trim(surname, ' ') = '') AS blank_name
+  FROM txn_raw),
+clean AS (
+  SELECT p_id AS Customer_ID, name || ' ' || surname AS FullName, gender AS Gender,
+         p_amount AS Transaction_Amount, p_birthdate AS Birthdate, p_date AS Date,
+         merchant_name AS Merchant_Name, category AS Category, DATE '2025-06-19' AS processing_date,
+         source_file, line_no
+  FROM parsed
+  WHERE NOT blank_name AND p_id IS NOT NULL AND gender IS NOT NULL AND p_amount IS NOT NULL
+    AND NOT isnan(p_amount) AND p_birthdate IS NOT NULL AND p_date IS NOT NULL
+    AND merchant_name IS NOT NULL AND category IS NOT NULL)
+"""
+
+CLEAN_TRANSACTIONS_SQL = CLEAN_TXN_CTE + """
+SELECT Customer_ID, FullName, Gender, Transaction_Amount, Birthdate, Date, Merchant_Name, Category, processing_date
+FROM clean
+"""
+
+CLEAN_REJECTS_SQL = CLEAN_TXN_CTE + """
+SELECT source_file, line_no,
+       CASE WHEN blank_name THEN 'blank_name'
+            WHEN p_id IS NULL THEN 'bad_customer_id'
+            WHEN gender IS NULL THEN 'missing_gender'
+            WHEN p_amount IS NULL OR isnan(p_amount) THEN 'bad_amount'
+            WHEN p_birthdate IS NULL THEN 'bad_birthdate'
+            WHEN p_date IS NULL THEN 'bad_date'
+            WHEN merchant_name IS NULL THEN 'missing_merchant'
+            WHEN category IS NULL THEN 'missing_category' END AS reason
+FROM parsed
+WHERE blank_name OR p_id IS NULL OR gender IS NULL OR p_amount IS NULL OR isnan(p_amount)
+   OR p_birthdate IS NULL OR p_date IS NULL OR merchant_name IS NULL OR category IS NULL
+"""

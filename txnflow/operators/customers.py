@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnflow.functions.text import collapse_white_space
+from txnflow.operators.cleaning import CLEAN_TXN_CTE
 from txnflow.session import checkpoint_root
 
 
@@ -112,3 +113,39 @@ def customer_identity_resolution(clean: DataFrame) -> DataFrame:
     components = connected_ids(identity_links(clean))
     sizes = components.groupBy("person_id").agg(F.count(F.lit(1)).alias("group_size"))
     return components.join(sizes, "person_id").select("customer_id", "person_id", "group_size")
+
+
+# Reference SQL (DuckDB dialect) for tests.
+CUSTOMER_DIMENSION_LATEST_SQL = """
+SELECT customer_id,
+       arg_max(fullname, date) FILTER (WHERE fullname IS NOT NULL) AS fullname,
+       arg_max(gender, date) FILTER (WHERE gender IS NOT NULL) AS gender,
+       arg_max(birthdate, date) FILTER (WHERE birthdate IS NOT NULL) AS birthdate,
+       max(date) AS last_date
+FROM serving_txn GROUP BY customer_id
+"""
+
+CUSTOMER_ATTRIBUTE_HISTORY_SQL = """
+WITH o AS (
+  SELECT *, CASE WHEN lag(date) OVER w IS NULL
+                   OR fullname IS DISTINCT FROM lag(fullname) OVER w
+                   OR gender IS DISTINCT FROM lag(gender) OVER w
+                   OR birthdate IS DISTINCT FROM lag(birthdate) OVER w THEN 1 ELSE 0 END AS new_run
+  FROM serving_txn WINDOW w AS (PARTITION BY customer_id ORDER BY date)),
+v AS (SELECT *, sum(new_run) OVER (PARTITION BY customer_id ORDER BY date ROWS UNBOUNDED PRECEDING) AS version FROM o),
+g AS (SELECT customer_id, CAST(version AS INTEGER) AS version, min(date) AS valid_from,
+             any_value(fullname) AS fullname, any_value(gender) AS gender, any_value(birthdate) AS birthdate,
+             count(*) AS purchases
+      FROM v GROUP BY customer_id, version)
+SELECT customer_id, version, valid_from,
+       lead(valid_from) OVER (PARTITION BY customer_id ORDER BY version) AS valid_to,
+       fullname, gender, birthdate, purchases
+FROM g
+"""
+
+CUSTOMER_ATTRIBUTE_CONFLICTS_SQL = CLEAN_TXN_CTE + """
+SELECT Customer_ID AS customer_id, count(DISTINCT FullName) AS names, count(DISTINCT Gender) AS genders,
+       count(DISTINCT Birthdate) AS birthdates, count(*) AS purchases
+FROM clean GROUP BY 1
+HAVING count(DISTINCT FullName) > 1 OR count(DISTINCT Gender) > 1 OR count(DISTINCT Birthdate) > 1
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.functions.parsing import parse_double, parse_iso_date, parse_long
-from txnflow.operators.cleaning import standardize_raw_columns
+from txnflow.operators.cleaning import CLEAN_TXN_CTE, standardize_raw_columns
 from txnflow.schemas import LANDING_COLUMNS, TXN_KEY
 
 
@@ -98,3 +98,10 @@ def keyed_table_load(existing: DataFrame, raw_batch: DataFrame) -> DataFrame:
     loadable = typed.where(F.col("customer_id").isNotNull() & F.col("date").isNotNull())
     winners = latest_per_key(loadable, TXN_KEY, ["source_file", "line_no"], [*LANDING_COLUMNS, "source_file", "line_no"])
     return merge_keyed(existing.select(*LANDING_COLUMNS), winners.select(*LANDING_COLUMNS))
+
+
+# Reference SQL (DuckDB dialect) for tests.
+KEY_VIOLATIONS_SQL = CLEAN_TXN_CTE + """
+SELECT Customer_ID AS customer_id, Date AS date, count(*) AS rows, count(DISTINCT Transaction_Amount) AS amounts
+FROM clean GROUP BY 1, 2 HAVING count(*) > 1 OR Customer_ID IS NULL OR Date IS NULL
+"""

@@ -63,3 +63,11 @@ def message_key_conflicts(records: DataFrame) -> DataFrame:
         .where(F.col("payloads") >= 2)
         .select(utf8_text(F.col("key")).alias("key"), "records", "payloads", "first_ts", "last_ts")
     )
+
+
+# Reference SQL (DuckDB dialect) for tests.
+MESSAGE_KEY_CONFLICTS_SQL = """
+SELECT decode(key) AS key, count(*) AS records, count(DISTINCT value) AS payloads,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM txn_messages WHERE key IS NOT NULL GROUP BY key HAVING count(DISTINCT value) >= 2
+"""
