@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnflow.operators import analytics, approx, chunking, cleaning, customers, keys, messages, metrics, quality
+from txnflow.operators import analytics, approx, chunking, cleaning, customers, keys, messages, metrics, models, quality
 from txnflow.plans import pipelines
 from txnflow.session import new_work_dir
 from txnflow.sources import csv_lines, parquet
@@ -380,3 +380,22 @@ def stream_archive_to_folder(spark, tables_dir):
     archived = spark.read.parquet(f"{work}/archive")
     return archived.select("partition", "offset", "timestamp", *messages.DECODED_FIELDS[:-1],
                            archived["processing_date"].cast("date").alias("processing_date"))
+
+
+# Models ------------------------------------------------------------------------
+
+def customer_segments_kmeans(spark, tables_dir):
+    return models.customer_segments_kmeans(_serving(spark, tables_dir))
+
+
+def spend_anomaly_scores(spark, tables_dir):
+    return models.spend_anomaly_scores(_serving(spark, tables_dir))
+
+
+def category_from_merchant_model(spark, tables_dir):
+    raw = read_table(spark, tables_dir, "txn_raw")
+    return models.category_from_merchant_model(raw, _clean(spark, tables_dir))
+
+
+def daily_turnover_forecast(spark, tables_dir):
+    return models.daily_turnover_forecast(_serving(spark, tables_dir))
