@@ -81,7 +81,13 @@ def refused_rows(typed: DataFrame, keys: Sequence[str] = TXN_KEY) -> DataFrame:
 
 
 def merge_keyed(existing: DataFrame, incoming: DataFrame, keys: Sequence[str] = TXN_KEY) -> DataFrame:
-    """Existing rows whose key is not incoming, plus all incoming rows (which replace the rest)."""
+    """Existing rows whose key is not incoming, plus all incoming rows (which replace the rest).
+
+    Repeated copies of an existing key collapse to one row. The per-key
+    aggregate leaves the existing side hash-partitioned on the key, so the
+    anti join that follows adds no further shuffle of it.
+    """
+    existing = latest_per_key(existing, keys, [], existing.columns)
     kept = existing.join(incoming.select(*keys), list(keys), "left_anti").select(*existing.columns)
     return kept.unionByName(incoming.select(*existing.columns))
 
