@@ -75,8 +75,11 @@ def backfill_drop_slices(spark: SparkSession, input_path: str, output_path: str,
     input and leaves any other slice untouched.
     """
     slices = clean_drop_slices(read_raw(spark, input_path, input_format))
+    # Rebalance on the slice column: adaptive execution splits a very large
+    # slice over several writers and merges small ones, so one busy day
+    # neither stalls a single task nor leaves thousands of tiny files.
     (
-        slices.repartition("drop_date").write.mode("overwrite")
+        slices.hint("rebalance", "drop_date").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("drop_date").parquet(output_path)
     )
     return read_drop_slices(spark, output_path)
