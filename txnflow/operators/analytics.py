@@ -283,7 +283,7 @@ def exact_amount_percentiles(df: DataFrame, probabilities=(0.5, 0.9, 0.99)) -> D
     )
     names = [f"p{round(p * 100)}" for p in probabilities]
     aggs = [
-        F.min(F.when(F.col("_cum") >= F.ceil(F.col("_n") * F.lit(p)), F.col("transaction_amount"))).alias(name)
+        F.min(F.when(F.col("_cum") >= F.ceil(F.col("_n") * F.lit(p).cast("decimal(12,6)")), F.col("transaction_amount"))).alias(name)
         for p, name in zip(probabilities, names)
     ]
     return cum.groupBy("category").agg(F.max("_n").alias("n"), *aggs)
@@ -299,20 +299,18 @@ def customer_concentration(df: DataFrame, top_fraction: float = 0.1) -> DataFram
     from txnflow.operators.chunking import number_rows
 
     per_customer = _with_amount(df).groupBy("customer_id").agg(money_sum(_amount()).alias("turnover"))
-    n = per_customer.agg(F.count(F.lit(1))).scalar()
-    cut = F.ceil(n * F.lit(top_fraction).cast("decimal(12,6)"))
-    ranked = number_rows(per_customer, [F.col("turnover").desc(), F.col("customer_id")])
+    ranked = number_rows(per_customer, [F.col("turnover").desc(), F.col("customer_id")], total_col="_n")
+    cut = F.ceil(F.col("_n") * F.lit(top_fraction).cast("decimal(12,6)"))
     exact = F.col("turnover").try_cast("decimal(38,6)")
-    total = F.sum(exact)
-    top = F.sum(F.when(F.col("_row_id") < cut, exact))
-    return ranked.agg(
+    summary = ranked.agg(
         F.count(F.lit(1)).alias("customers"),
-        cut.cast("bigint").alias("top_customers"),
-        F.try_divide(top.cast("double"), total.cast("double")).alias("top_share"),
-    ).select(
+        F.sum(F.when(F.col("_row_id") < cut, exact)).alias("_top"),
+        F.sum(exact).alias("_all"),
+    )
+    return summary.select(
         "customers",
-        F.when(F.col("customers") > 0, F.col("top_customers")).otherwise(F.lit(0)).cast("bigint").alias("top_customers"),
-        "top_share",
+        F.ceil(F.col("customers") * F.lit(top_fraction).cast("decimal(12,6)")).cast("bigint").alias("top_customers"),
+        F.try_divide(F.col("_top").cast("double"), F.col("_all").cast("double")).alias("top_share"),
     )
 
 
