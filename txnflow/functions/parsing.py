@@ -74,3 +74,13 @@ def full_name(first: Column, last: Column) -> Column:
 def message_key(customer_id: Column, day: Column) -> Column:
     """Message key ``<customer id>-<yyyy-MM-dd>``; NULL parts are skipped."""
     return F.concat_ws("-", customer_id.cast("string"), F.date_format(day, "yyyy-MM-dd"))
+
+
+def cast_to_string(col: Column) -> Column:
+    """Text of a value: ISO yyyy-MM-dd for dates, UTF-8 for binary payloads."""
+    return col.cast("string")
+
+
+def coerce_date(col: Column) -> Column:
+    """A value as DATE without a pattern (dates pass through, bad text becomes NULL)."""
+    return col.try_cast("date")

@@ -90,22 +90,21 @@ def connected_ids(links: DataFrame) -> DataFrame:
     customer id of the component.
     """
     checkpoint_root(links.sparkSession)
-    labels = links.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
-    labels = labels.checkpoint()
+    labels = links.select("customer_id").distinct().withColumn("label", F.col("customer_id")).checkpoint()
+    # Labels only ever decrease, so an unchanged sum means no label changed.
+    label_sum = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).collect()[0][0]
     while True:
         ident = links.join(labels, "customer_id").groupBy("identity").agg(F.min("label").alias("label"))
-        updated = (
+        labels = (
             links.join(ident, "identity")
             .groupBy("customer_id")
             .agg(F.min("label").alias("label"))
             .checkpoint()
         )
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "customer_id").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
+        new_sum = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).collect()[0][0]
+        if new_sum == label_sum:
             return labels.withColumnRenamed("label", "person_id")
+        label_sum = new_sum
 
 
 def customer_identity_resolution(clean: DataFrame) -> DataFrame:

@@ -15,6 +15,11 @@ from txnflow.schemas import CLEAN_COLUMNS
 DECODED_FIELDS = tuple(c.lower() for c in CLEAN_COLUMNS)
 
 
+def flatten_struct(df: DataFrame, col: str) -> DataFrame:
+    """Promote the fields of struct column ``col`` to top-level columns."""
+    return df.select(f"{col}.*")
+
+
 def decode_messages(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Typed fields under lower-case names plus ``status`` for each topic record.
 

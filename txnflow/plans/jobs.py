@@ -257,12 +257,17 @@ def csv_reject_quarantine(spark, tables_dir):
 
 
 def landing_csv_import(spark, tables_dir):
-    return csv_lines.landing_csv_import(read_table(spark, tables_dir, "txn_csv_lines"))
+    work = new_work_dir(spark, "landing-import")
+    lines = read_table(spark, tables_dir, "txn_csv_lines")
+    return pipelines.import_landing_csv(spark, lines, f"{work}/table", f"{work}/quarantine")
 
 
 def keyed_table_load(spark, tables_dir):
-    existing = read_table(spark, tables_dir, "txn_landing")
-    return keys.keyed_table_load(existing, read_table(spark, tables_dir, "txn_raw"))
+    work = new_work_dir(spark, "landing")
+    parquet.write_version(read_table(spark, tables_dir, "txn_landing"), f"{work}/table")
+    return pipelines.load_keyed_batch(
+        spark, f"{work}/table", read_table(spark, tables_dir, "txn_raw"), refused_path=f"{work}/refused"
+    )
 
 
 # Loads, exports and pipelines --------------------------------------------------
@@ -302,6 +307,7 @@ def end_to_end_metrics(spark, tables_dir):
     topic = Topic("txn-clean", folder=f"{work}/topic")
     pipelines.publish_in_chunks(clean, topic, f"{work}/outbox")
     table = ingest.run_ingest_to_end(spark, topic, ingest.IngestPaths.under(f"{work}/ingest"), starting_offsets="earliest")
+    table.compact()
     return pipelines.dashboard_figures(table.read(), strict=False)
 
 

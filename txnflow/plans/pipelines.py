@@ -167,3 +167,35 @@ def dashboard_figures(serving: DataFrame, strict: bool = True) -> DataFrame:
     for p in parts[1:]:
         result = result.unionByName(p.toDF("figure", "label", "value"))
     return result
+
+
+def load_keyed_batch(spark: SparkSession, table_path: str, raw_batch: DataFrame, refused_path: str | None = None) -> DataFrame:
+    """Merge a raw batch into the versioned keyed landing table at ``table_path``; returns the new version.
+
+    The merged table is written as a new complete version next to the one
+    it was read from; rows refused for a NULL key part go to ``refused_path``.
+    """
+    from txnflow.operators.keys import keyed_table_load, refused_rows, type_raw_for_landing
+
+    current = read_latest(spark, table_path)
+    merged = keyed_table_load(current, raw_batch)
+    write_version(merged, table_path)
+    if refused_path:
+        refused_rows(type_raw_for_landing(raw_batch)).write.mode("overwrite").parquet(refused_path)
+    return read_latest(spark, table_path)
+
+
+def import_landing_csv(spark: SparkSession, lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+    """Load export lines into a new version of the keyed landing table and quarantine the rest."""
+    from txnflow.sources.csv_lines import landing_csv_import, landing_rejects
+
+    write_version(landing_csv_import(lines), table_path)
+    landing_rejects(lines).write.mode("overwrite").parquet(quarantine_path)
+    return read_latest(spark, table_path)
+
+
+def write_clean_rejects(raw: DataFrame, quarantine_path: str) -> None:
+    """Write the raw rows cleaning removes, with their reason, to a quarantine folder."""
+    from txnflow.operators.cleaning import clean_rejects
+
+    clean_rejects(raw).write.mode("overwrite").parquet(quarantine_path)
