@@ -3,7 +3,6 @@ from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tests import brute
 from txnflow.operators.chunking import assign_chunks, chunk_plan, chunk_report, number_rows
