@@ -46,10 +46,10 @@ def parse_double(text: Column) -> Column:
     and hexadecimal forms give NULL.
     """
     return (
-        F.when(text.rlike(_NAN), F.lit(float("nan")))
+        F.when(text.rlike(_DECIMAL), _strip_ws(text).try_cast("double"))
+        .when(text.rlike(_NAN), F.lit(float("nan")))
         .when(text.rlike(_POS_INF), F.lit(float("inf")))
         .when(text.rlike(_NEG_INF), F.lit(float("-inf")))
-        .when(text.rlike(_DECIMAL), _strip_ws(text).try_cast("double"))
     )
 
 

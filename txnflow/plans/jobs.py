@@ -30,8 +30,21 @@ def _serving(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "serving_txn")
 
 
+def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "txn_raw")
+
+
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "txn_csv_lines")
+
+
+def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # JSON decoding is the heaviest per-row work here, worth spreading a small input for.
+    return read_table(spark, tables_dir, "txn_messages", spread=True)
+
+
 def _clean(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
-    return cleaning.clean_transactions(read_table(spark, tables_dir, "txn_raw"), REPORT_RUN_DATE, keep)
+    return cleaning.clean_transactions(_raw(spark, tables_dir), REPORT_RUN_DATE, keep)
 
 
 # Cleaning -----------------------------------------------------------------
@@ -41,7 +54,7 @@ def clean_transactions(spark, tables_dir):
 
 
 def clean_rejects(spark, tables_dir):
-    return cleaning.clean_rejects(read_table(spark, tables_dir, "txn_raw"))
+    return cleaning.clean_rejects(_raw(spark, tables_dir))
 
 
 def clean_category_share(spark, tables_dir):
@@ -165,11 +178,11 @@ def chunk_report(spark, tables_dir):
 # Topic records ---------------------------------------------------------------
 
 def message_decode_audit(spark, tables_dir):
-    return messages.decode_messages(read_table(spark, tables_dir, "txn_messages"))
+    return messages.decode_messages(_messages(spark, tables_dir))
 
 
 def message_key_conflicts(spark, tables_dir):
-    return messages.message_key_conflicts(read_table(spark, tables_dir, "txn_messages"))
+    return messages.message_key_conflicts(_messages(spark, tables_dir))
 
 
 # Estimates -------------------------------------------------------------------
@@ -215,15 +228,15 @@ def customer_identity_resolution(spark, tables_dir):
 # Data quality ----------------------------------------------------------------
 
 def raw_file_inventory(spark, tables_dir):
-    return quality.raw_file_inventory(read_table(spark, tables_dir, "txn_raw"))
+    return quality.raw_file_inventory(_raw(spark, tables_dir))
 
 
 def raw_column_profile(spark, tables_dir):
-    return quality.raw_column_profile(read_table(spark, tables_dir, "txn_raw"))
+    return quality.raw_column_profile(_raw(spark, tables_dir))
 
 
 def raw_content_duplicates(spark, tables_dir):
-    return quality.raw_content_duplicates(read_table(spark, tables_dir, "txn_raw"))
+    return quality.raw_content_duplicates(_raw(spark, tables_dir))
 
 
 def late_arrivals(spark, tables_dir):
@@ -249,16 +262,16 @@ def category_normalized_turnover(spark, tables_dir):
 # CSV exports -----------------------------------------------------------------
 
 def csv_typed_import(spark, tables_dir):
-    return csv_lines.typed_landing_rows(read_table(spark, tables_dir, "txn_csv_lines"))
+    return csv_lines.typed_landing_rows(_lines(spark, tables_dir))
 
 
 def csv_reject_quarantine(spark, tables_dir):
-    return csv_lines.csv_reject_quarantine(read_table(spark, tables_dir, "txn_csv_lines"))
+    return csv_lines.csv_reject_quarantine(_lines(spark, tables_dir))
 
 
 def landing_csv_import(spark, tables_dir):
     work = new_work_dir(spark, "landing-import")
-    lines = read_table(spark, tables_dir, "txn_csv_lines")
+    lines = _lines(spark, tables_dir)
     return pipelines.import_landing_csv(spark, lines, f"{work}/table", f"{work}/quarantine")
 
 
@@ -266,7 +279,7 @@ def keyed_table_load(spark, tables_dir):
     work = new_work_dir(spark, "landing")
     parquet.write_version(read_table(spark, tables_dir, "txn_landing"), f"{work}/table")
     return pipelines.load_keyed_batch(
-        spark, f"{work}/table", read_table(spark, tables_dir, "txn_raw"), refused_path=f"{work}/refused"
+        spark, f"{work}/table", _raw(spark, tables_dir), refused_path=f"{work}/refused"
     )
 
 
@@ -338,7 +351,7 @@ def ingest_rejects(spark, tables_dir):
 
 def ingest_stream_append(spark, tables_dir):
     """Keys that stop the plain-append ingest: repeated in the topic or already served."""
-    records = read_table(spark, tables_dir, "txn_messages")
+    records = _messages(spark, tables_dir)
     accepted = messages.decode_messages(records).where("status = 'ok'")
     return ingest.append_violations(accepted, _serving(spark, tables_dir))
 
@@ -399,7 +412,7 @@ def spend_anomaly_scores(spark, tables_dir):
 
 
 def category_from_merchant_model(spark, tables_dir):
-    raw = read_table(spark, tables_dir, "txn_raw")
+    raw = _raw(spark, tables_dir)
     return models.category_from_merchant_model(raw, _clean(spark, tables_dir))
 
 
