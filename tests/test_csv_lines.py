@@ -61,16 +61,19 @@ def test_landing_import_keeps_latest_line_per_key(spark, odd_tables):
 _field_text = st.text(alphabet=st.sampled_from(list('ab ,"\tй')), max_size=6)
 
 
-@settings(max_examples=60, deadline=None)
-@given(st.lists(st.one_of(_field_text, _field_text.map(lambda s: '"' + s.replace('"', '""') + '"')), min_size=1, max_size=11))
-def test_split_matches_state_machine(spark, parts):
-    line = ",".join(parts)
-    df = spark.createDataFrame([("f", 1, line)], "source_file string, line_no bigint, line string")
-    got = csv_lines.parse_lines(df).select("fields", "line_status").collect()
-    fields, status = brute.split_csv_line(line)
-    if not brute.is_data_line(line):
-        assert got == []
-        return
-    assert got[0]["line_status"] == status
-    if status != "unclosed_quote":
-        assert got[0]["fields"] == fields
+_line = st.lists(st.one_of(_field_text, _field_text.map(lambda s: '"' + s.replace('"', '""') + '"')), min_size=1, max_size=11).map(",".join)
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(_line, min_size=1, max_size=25))
+def test_split_matches_state_machine(spark, lines):
+    df = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "source_file string, line_no bigint, line string")
+    got = {r["line_no"]: r for r in csv_lines.parse_lines(df).select("line_no", "fields", "line_status").collect()}
+    for i, line in enumerate(lines):
+        if not brute.is_data_line(line):
+            assert i not in got
+            continue
+        fields, status = brute.split_csv_line(line)
+        assert got[i]["line_status"] == status, line
+        if status != "unclosed_quote":
+            assert got[i]["fields"] == fields, line

@@ -48,7 +48,12 @@ def test_refresh_reads_csv_drops(spark, scratch):
 
 
 def test_drop_slices_replace_only_their_date(spark, small_tables, scratch):
-    raw = f"{small_tables}/txn_raw.parquet"
+    # Input: the rows of three drop folders, so the check stays small.
+    source = spark.read.parquet(f"{small_tables}/txn_raw.parquet")
+    folders = [r[0] for r in source.selectExpr("regexp_extract(source_file, '([0-9-]{10})/', 1) AS d")
+               .distinct().orderBy("d").limit(3).collect()]
+    raw = f"{scratch}/raw.parquet"
+    source.where(F.regexp_extract("source_file", "([0-9-]{10})/", 1).isin(folders)).write.parquet(raw)
     out = f"{scratch}/by_drop"
     everything = pipelines.backfill_drop_slices(spark, raw, out)
     dates = [r[0] for r in everything.select("drop_date").distinct().orderBy("drop_date").limit(2).collect()]
