@@ -314,7 +314,7 @@ def customer_concentration(df: DataFrame, top_fraction: float = 0.1) -> DataFram
     )
 
 
-# Reference SQL (DuckDB dialect) over the serving table, stating each report
+# Plain SQL (DuckDB dialect) over the serving table, stating each report
 # plainly for tests; the Spark versions above are what runs.
 CUSTOMER_SUMMARY_SQL = """
 SELECT customer_id, min(date) AS first_date, max(date) AS last_date, count(*) AS purchases,

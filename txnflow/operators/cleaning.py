@@ -159,7 +159,7 @@ def preview_rows(df: DataFrame, n: int = 5, order_by: Iterable[str] | None = Non
     return rows
 
 
-# Reference SQL (DuckDB dialect): the clean rows of txn_raw as a CTE named
+# Plain SQL (DuckDB dialect): the clean rows of txn_raw as a CTE named
 # clean, stating the parsing rules with regular expressions. Tests compare
 # the Spark jobs built on clean_transactions against queries over it.
 CLEAN_TXN_CTE = r"""

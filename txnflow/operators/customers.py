@@ -114,7 +114,7 @@ def customer_identity_resolution(clean: DataFrame) -> DataFrame:
     return components.join(sizes, "person_id").select("customer_id", "person_id", "group_size")
 
 
-# Reference SQL (DuckDB dialect) for tests.
+# Plain SQL (DuckDB dialect) for tests.
 CUSTOMER_DIMENSION_LATEST_SQL = """
 SELECT customer_id,
        arg_max(fullname, date) FILTER (WHERE fullname IS NOT NULL) AS fullname,

@@ -106,7 +106,7 @@ def keyed_table_load(existing: DataFrame, raw_batch: DataFrame) -> DataFrame:
     return merge_keyed(existing.select(*LANDING_COLUMNS), winners.select(*LANDING_COLUMNS))
 
 
-# Reference SQL (DuckDB dialect) for tests.
+# Plain SQL (DuckDB dialect) for tests.
 KEY_VIOLATIONS_SQL = CLEAN_TXN_CTE + """
 SELECT Customer_ID AS customer_id, Date AS date, count(*) AS rows, count(DISTINCT Transaction_Amount) AS amounts
 FROM clean GROUP BY 1, 2 HAVING count(*) > 1 OR Customer_ID IS NULL OR Date IS NULL

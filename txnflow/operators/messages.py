@@ -70,7 +70,7 @@ def message_key_conflicts(records: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for tests.
+# Plain SQL (DuckDB dialect) for tests.
 MESSAGE_KEY_CONFLICTS_SQL = """
 SELECT decode(key) AS key, count(*) AS records, count(DISTINCT value) AS payloads,
        min("timestamp") AS first_ts, max("timestamp") AS last_ts
