@@ -13,7 +13,7 @@ type (such as a quoted id) is NULL. Dates must be exact yyyy-MM-dd text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.functions.parsing import parse_iso_date
@@ -44,6 +44,24 @@ def encode_json(*cols: str) -> Column:
     return F.when(amount.isin(float("inf"), float("-inf")), bare).otherwise(text)
 
 
+def _standard_json(text: Column) -> Column:
+    """The text with bare NaN/Infinity number tokens replaced by 0, for strict parsers."""
+    return F.regexp_replace(text, r"(:\s*)-?(?:Infinity|NaN)(\s*[,}])", "$1 0$2")
+
+
+def _json_object_test(text: Column, standard: Column, closers: Column) -> Column:
+    wrap = closers + 1
+    wrapped = F.concat(F.repeat(F.lit("["), wrap), standard, F.repeat(F.lit("]"), wrap))
+    single = F.json_array_length(F.concat(F.lit("["), standard, F.lit("]"))) == 1
+    valid = F.try_parse_json(wrapped).isNotNull() & single & text.rlike(r"^\s*\{")
+    return F.coalesce(valid, F.lit(False))
+
+
+def _closers_outside_strings(standard: Column) -> Column:
+    outside = F.regexp_replace(standard, r'"(?:[^"\\]|\\.)*+"', "")
+    return F.length(outside) - F.length(F.regexp_replace(outside, r"[\]}]", ""))
+
+
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is exactly one complete JSON object.
 
@@ -54,18 +72,41 @@ def is_json_object(text: Column) -> Column:
     which rules out a list of several values. Bare NaN and Infinity number
     tokens, which the encoder writes for non-finite amounts, are accepted.
     """
-    standard = F.regexp_replace(text, r"(:\s*)-?(?:Infinity|NaN)(\s*[,}])", "$1 0$2")
-    outside_strings = F.regexp_replace(standard, r'"(?:[^"\\]|\\.)*+"', "")
-    closers = F.length(outside_strings) - F.length(F.regexp_replace(outside_strings, r"[\]}]", ""))
-    depth = closers + 1
-    wrapped = F.concat(F.repeat(F.lit("["), depth), standard, F.repeat(F.lit("]"), depth))
-    single = F.json_array_length(F.concat(F.lit("["), standard, F.lit("]"))) == 1
-    valid = F.try_parse_json(wrapped).isNotNull() & single & text.rlike(r"^\s*\{")
-    return F.coalesce(valid, F.lit(False))
+    standard = _standard_json(text)
+    return _json_object_test(text, standard, _closers_outside_strings(standard))
+
+
+def with_decoded_payload(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``_object`` (is one JSON object) and the nine payload fields.
+
+    Each step is its own projection, so the object test and the JSON parse
+    run once per record; Spark does not merge projections when that would
+    repeat an expensive expression.
+    """
+    staged = df.select(*keep, F.col(text).alias("_text"))
+    staged = staged.select(*keep, "_text", _standard_json(F.col("_text")).alias("_std"))
+    staged = staged.select(
+        *keep, "_text", "_std", _closers_outside_strings(F.col("_std")).alias("_closers"),
+        F.from_json(F.col("_text"), PAYLOAD_DDL).alias("_raw"),
+    )
+    staged = staged.select(
+        *keep, _json_object_test(F.col("_text"), F.col("_std"), F.col("_closers")).alias("_object"), "_raw"
+    )
+    fields = []
+    for name in CLEAN_COLUMNS:
+        value = F.col("_raw")[name]
+        if name in _DATE_FIELDS:
+            value = parse_iso_date(value)
+        fields.append(F.when(F.col("_object"), value).alias(name))
+    return staged.select(*keep, "_object", *fields)
 
 
 def decode_payload(text: Column | str) -> Column:
-    """Struct of the nine payload fields (clean names and types); all NULL unless an object."""
+    """Struct of the nine payload fields (clean names and types); all NULL unless an object.
+
+    Convenient for single expressions; :func:`with_decoded_payload` does the
+    same work once per record for whole frames.
+    """
     if isinstance(text, str):
         text = F.col(text)
     parsed = F.from_json(text, PAYLOAD_DDL)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnflow.functions.json_codec import decode_payload, is_json_object, utf8_text
+from txnflow.functions.json_codec import utf8_text, with_decoded_payload
 from txnflow.schemas import CLEAN_COLUMNS
 
 DECODED_FIELDS = tuple(c.lower() for c in CLEAN_COLUMNS)
@@ -25,20 +25,23 @@ def decode_messages(records: DataFrame, keep: tuple[str, ...] = ("partition", "o
 
     status is 'corrupt' when the value is not one complete JSON object,
     'no_key' when customer_id or date is missing, else 'ok'.
+
+    The decoded row comes out of a one-element ``inline``: Spark keeps
+    filters on a generator's output above the generator, so a caller's
+    ``status = 'ok'`` does not push the JSON parsing into a second,
+    pre-filter evaluation.
     """
-    text = F.col("value").cast("string")
-    decoded = records.select(
-        *[F.col(c) for c in keep],
-        is_json_object(text).alias("_object"),
-        decode_payload(text).alias("_d"),
-    )
-    fields = [F.col(f"_d.{c}").alias(c.lower()) for c in CLEAN_COLUMNS]
+    with_text = records.select(*keep, F.col("value").cast("string").alias("_value_text"))
+    decoded = with_decoded_payload(with_text, "_value_text", list(keep))
     status = (
         F.when(~F.col("_object"), "corrupt")
-        .when(F.col("_d.Customer_ID").isNull() | F.col("_d.Date").isNull(), "no_key")
+        .when(F.col("Customer_ID").isNull() | F.col("Date").isNull(), "no_key")
         .otherwise("ok")
     )
-    return decoded.select(*[F.col(c) for c in keep], *fields, status.alias("status"))
+    row = F.struct(
+        *[F.col(c) for c in keep], *[F.col(c).alias(c.lower()) for c in CLEAN_COLUMNS], status.alias("status")
+    )
+    return decoded.select(F.inline(F.array(row)))
 
 
 def message_rejects(records: DataFrame) -> DataFrame:

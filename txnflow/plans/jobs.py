@@ -326,14 +326,19 @@ def end_to_end_metrics(spark, tables_dir):
 
 # Streaming ---------------------------------------------------------------------
 
-def _messages_topic(tables_dir: str) -> Topic:
-    return Topic("txn-clean", folder=tables_dir, file_filter="txn_messages.parquet")
+def _messages_topic(spark: SparkSession, tables_dir: str, spread: bool = True) -> Topic:
+    # Decoding is the heavy per-record work, so spread each micro-batch over
+    # the cluster's cores (Kafka splits offset ranges to do the same).
+    return Topic(
+        "txn-clean", folder=tables_dir, file_filter="txn_messages.parquet",
+        min_partitions=spark.sparkContext.defaultParallelism if spread else None,
+    )
 
 
 def _ingest(spark, tables_dir, on_conflict="upsert"):
     paths = ingest.IngestPaths.under(new_work_dir(spark, "ingest"))
     table = ingest.run_ingest_to_end(
-        spark, _messages_topic(tables_dir), paths, starting_offsets="earliest",
+        spark, _messages_topic(spark, tables_dir), paths, starting_offsets="earliest",
         on_conflict=on_conflict, initial=_serving(spark, tables_dir),
     )
     return table, paths
@@ -358,7 +363,7 @@ def ingest_stream_append(spark, tables_dir):
 
 def _run_upserting(spark, tables_dir, build, keys, name):
     work = new_work_dir(spark, name)
-    records = stream_topic(spark, _messages_topic(tables_dir), f"{work}/checkpoint", "earliest")
+    records = stream_topic(spark, _messages_topic(spark, tables_dir), f"{work}/checkpoint", "earliest")
     query, table = stateful.start_upserting(spark, build(records), keys, f"{work}/table", f"{work}/checkpoint")
     try:
         query.processAllAvailable()
@@ -390,7 +395,8 @@ def stream_late_purchases(spark, tables_dir):
 
 def stream_archive_to_folder(spark, tables_dir):
     work = new_work_dir(spark, "archive")
-    records = stream_topic(spark, _messages_topic(tables_dir), f"{work}/checkpoint", "earliest")
+    # Not spread: each writer task opens a file per processing date it holds.
+    records = stream_topic(spark, _messages_topic(spark, tables_dir, spread=False), f"{work}/checkpoint", "earliest")
     query = stateful.start_archive(records, f"{work}/archive", f"{work}/checkpoint")
     try:
         query.processAllAvailable()

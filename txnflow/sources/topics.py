@@ -37,6 +37,9 @@ class Topic:
     folder: str | None = None
     file_filter: str | None = None
     partitions: int = DEFAULT_TOPIC_PARTITIONS
+    # Least number of partitions a micro-batch is read into: Kafka splits
+    # offset ranges to reach it; a folder topic deals its rows out round-robin.
+    min_partitions: int | None = None
 
     @property
     def is_kafka(self) -> bool:
@@ -82,14 +85,16 @@ def stream_topic(
     the stream; a folder topic keeps its ``latest`` marker beside it.
     """
     if topic.is_kafka:
-        return (
-            spark.readStream.format("kafka").options(**topic.kafka_options)
-            .option("subscribe", topic.name).option("startingOffsets", starting_offsets).load()
-        )
+        reader = spark.readStream.format("kafka").options(**topic.kafka_options)
+        if topic.min_partitions:
+            reader = reader.option("minPartitions", topic.min_partitions)
+        return reader.option("subscribe", topic.name).option("startingOffsets", starting_offsets).load()
     reader = _folder_reader(spark, topic, stream=True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     records = reader.parquet(topic.folder)
+    if topic.min_partitions:
+        records = records.repartition(topic.min_partitions)
     if starting_offsets == "earliest":
         return records
     if starting_offsets != "latest":
