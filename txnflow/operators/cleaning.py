@@ -108,11 +108,14 @@ def clean_transactions(raw: DataFrame, run_date=None, keep: Iterable[str] = ())
     fields parse; NaN amounts are dropped, infinite, zero and negative ones
     kept. ``keep`` carries extra raw columns (such as ``source_file``) through
     for lineage reports; they are not part of the completeness check.
+
+    The parsed row comes out of a one-element ``inline`` so the completeness
+    filter runs on parsed values instead of being pushed below the parsing,
+    which would parse every field twice.
     """
     raw = standardize_raw_columns(raw)
-    typed = filter_non_blank(raw, ["name", "surname"]).select(
-        *_typed_fields(run_date), *[F.col(c) for c in keep]
-    )
+    parsed = F.struct(*_typed_fields(run_date), *[F.col(c) for c in keep])
+    typed = filter_non_blank(raw, ["name", "surname"]).select(F.inline(F.array(parsed)))
     return typed.na.drop("any", subset=list(CLEAN_COLUMNS))
 
 

@@ -67,12 +67,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(F.size("_tokens") != FIELD_COUNT, "field_count")
         .otherwise("ok")
     )
-    return tokens.select(
-        "*",
+    # A one-element inline keeps callers' filters on line_status above the
+    # splitting instead of pushing them below it, which would split twice.
+    row = F.struct(
+        *[F.col(c) for c in lines.columns],
         F.transform("_tokens", _field_value).alias("fields"),
         F.size("_tokens").alias("field_count"),
         status.alias("line_status"),
-    ).drop("_tokens", "_text")
+    )
+    return tokens.select(F.inline(F.array(row)))
 
 
 def csv_reject_quarantine(lines: DataFrame) -> DataFrame:
