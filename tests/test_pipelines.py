@@ -109,3 +109,14 @@ def test_typed_import_by_position(spark, scratch):
     assert rows[1]["name"] is None and rows[1]["transaction_amount"] is None and rows[1]["category"] is None
     inferred = csv_scan_inferred(spark, path)
     assert inferred.columns[0] == "Customer ID"
+
+
+def test_command_line_refresh_and_publish(spark, small_tables, scratch):
+    from txnflow.plans import cli
+
+    cli.main(["daily-refresh", "--input", f"{small_tables}/txn_raw.parquet", "--output", f"{scratch}/clean",
+              "--run-date", "2025-06-19", "--input-format", "parquet"])
+    clean = parquet.read_latest(spark, f"{scratch}/clean")
+    cli.main(["publish", "--topic", "t", "--topic-folder", f"{scratch}/topic", "--clean", f"{scratch}/clean",
+              "--outbox", f"{scratch}/outbox"])
+    assert read_topic(spark, Topic("t", folder=f"{scratch}/topic")).count() == clean.count()

@@ -108,8 +108,10 @@ def snapshot_export(df: DataFrame, target: str, fmt: str = "parquet") -> str:
 def month_partitioned_export(df: DataFrame, target: str, date_col: str = "date") -> DataFrame:
     """Write ``df`` as Parquet partitioned by ``month`` (yyyy-MM of ``date_col``); returns what was written.
 
-    Rows are clustered by month before writing so each task writes few files.
+    Rows are rebalanced on the month before writing: each task writes few
+    files, and adaptive execution splits a month holding a large share of
+    the rows over several writers instead of one.
     """
     with_month = df.withColumn("month", F.date_format(F.col(date_col), "yyyy-MM"))
-    with_month.repartition("month").write.mode("overwrite").partitionBy("month").parquet(target)
+    with_month.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(target)
     return with_month
