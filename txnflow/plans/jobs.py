@@ -16,10 +16,9 @@ from txnflow.operators import analytics, approx, chunking, cleaning, customers,
 from txnflow.plans import pipelines
 from txnflow.session import new_work_dir
 from txnflow.sources import csv_lines, parquet
-from txnflow.sources.parquet import table_path
+from txnflow.sources.parquet import read_table, table_path
 from txnflow.sources.topics import Topic, stream_topic
 from txnflow.streaming import ingest, stateful
-from txnflow.sources.parquet import read_table
 
 # Processing date stamped on clean rows by the reports below, so their
 # output is repeatable; pipelines take the run date as a parameter.
