@@ -79,3 +79,45 @@ SELECT decode(key) AS key, count(*) AS records, count(DISTINCT value) AS payload
        min("timestamp") AS first_ts, max("timestamp") AS last_ts
 FROM txn_messages WHERE key IS NOT NULL GROUP BY key HAVING count(DISTINCT value) >= 2
 """
+
+# Every topic record decoded, as a CTE named decoded: a field of the wrong
+# JSON type is NULL, dates must be exact yyyy-MM-dd text.
+DECODED_MESSAGES_CTE = """
+WITH t AS (SELECT "partition", "offset", "timestamp", key, value, decode(value) AS txt FROM txn_messages),
+o AS (SELECT *, coalesce(CASE WHEN json_valid(txt) THEN json_type(txt) END = 'OBJECT', false) AS obj FROM t),
+j AS (SELECT *, CASE WHEN obj THEN txt END AS js FROM o),
+f AS (
+  SELECT "partition", "offset", "timestamp", key, value, obj,
+    CASE WHEN json_type(js, '$.Customer_ID') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract_string(js, '$.Customer_ID') AS BIGINT) END AS customer_id,
+    CASE WHEN json_type(js, '$.FullName') = 'VARCHAR' THEN json_extract_string(js, '$.FullName') END AS fullname,
+    CASE WHEN json_type(js, '$.Gender') = 'VARCHAR' THEN json_extract_string(js, '$.Gender') END AS gender,
+    CASE WHEN json_type(js, '$.Transaction_Amount') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+         THEN CAST(json_extract_string(js, '$.Transaction_Amount') AS DOUBLE) END AS transaction_amount,
+    CASE WHEN json_type(js, '$.Birthdate') = 'VARCHAR'
+              AND regexp_full_match(json_extract_string(js, '$.Birthdate'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN TRY_CAST(json_extract_string(js, '$.Birthdate') AS DATE) END AS birthdate,
+    CASE WHEN json_type(js, '$.Date') = 'VARCHAR'
+              AND regexp_full_match(json_extract_string(js, '$.Date'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN TRY_CAST(json_extract_string(js, '$.Date') AS DATE) END AS date,
+    CASE WHEN json_type(js, '$.Merchant_Name') = 'VARCHAR' THEN json_extract_string(js, '$.Merchant_Name') END AS merchant_name,
+    CASE WHEN json_type(js, '$.Category') = 'VARCHAR' THEN json_extract_string(js, '$.Category') END AS category,
+    CASE WHEN json_type(js, '$.processing_date') = 'VARCHAR'
+              AND regexp_full_match(json_extract_string(js, '$.processing_date'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN TRY_CAST(json_extract_string(js, '$.processing_date') AS DATE) END AS processing_date
+  FROM j),
+decoded AS (
+  SELECT *, CASE WHEN NOT obj THEN 'corrupt' WHEN customer_id IS NULL OR date IS NULL THEN 'no_key' ELSE 'ok' END AS status
+  FROM f)
+"""
+
+MESSAGE_DECODE_AUDIT_SQL = DECODED_MESSAGES_CTE + """
+SELECT "partition", "offset", customer_id, fullname, gender, transaction_amount, birthdate, date,
+       merchant_name, category, processing_date, status
+FROM decoded
+"""
+
+INGEST_REJECTS_SQL = DECODED_MESSAGES_CTE + """
+SELECT "partition", "offset", "timestamp", decode(key) AS key, decode(value) AS value, status
+FROM decoded WHERE status <> 'ok'
+"""

@@ -115,3 +115,14 @@ def month_partitioned_export(df: DataFrame, target: str, date_col: str = "date")
     with_month = df.withColumn("month", F.date_format(F.col(date_col), "yyyy-MM"))
     with_month.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(target)
     return with_month
+
+
+# Plain SQL (DuckDB dialect) for tests: what the exports hold.
+LANDING_SNAPSHOT_EXPORT_SQL = """
+SELECT customer_id, name, surname, gender, birthdate, transaction_amount, date, merchant_name, category
+FROM txn_landing
+"""
+
+SERVING_SNAPSHOT_EXPORT_SQL = """
+SELECT *, strftime(date, '%Y-%m') AS month FROM serving_txn
+"""
