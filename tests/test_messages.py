@@ -60,3 +60,11 @@ def test_trailing_content_is_corrupt(spark):
     df = spark.createDataFrame([(0, i, v.encode()) for i, v in enumerate(values)], "partition int, offset bigint, value binary")
     statuses = [r["status"] for r in decode_messages(df).orderBy("offset").collect()]
     assert statuses == ["corrupt", "corrupt", "corrupt", "no_key", "no_key"]
+
+
+def test_text_fields_must_be_json_strings(spark):
+    # Made-up payloads: a number and a boolean where text belongs.
+    values = ['{"Customer_ID":5,"Date":"2023-01-02","FullName":12,"Gender":true,"Category":"A"}']
+    df = spark.createDataFrame([(0, 0, v.encode()) for v in values], "partition int, offset bigint, value binary")
+    row = decode_messages(df).collect()[0]
+    assert (row["fullname"], row["gender"], row["category"], row["status"]) == (None, None, "A", "ok")

@@ -25,6 +25,7 @@ PAYLOAD_DDL = (
     "Birthdate STRING, Date STRING, Merchant_Name STRING, Category STRING, processing_date STRING"
 )
 _DATE_FIELDS = ("Birthdate", "Date", "processing_date")
+_TEXT_FIELDS = ("FullName", "Gender", "Merchant_Name", "Category")
 
 # Matches the encoded fields ahead of the amount, so only the real field is rewritten.
 _AMOUNT_PREFIX = (
@@ -88,15 +89,20 @@ def with_decoded_payload(df: DataFrame, text: str, keep: list[str]) -> DataFrame
     staged = staged.select(
         *keep, "_text", "_std", _closers_outside_strings(F.col("_std")).alias("_closers"),
         F.from_json(F.col("_text"), PAYLOAD_DDL).alias("_raw"),
+        F.try_parse_json(F.col("_std")).alias("_v"),
     )
     staged = staged.select(
-        *keep, _json_object_test(F.col("_text"), F.col("_std"), F.col("_closers")).alias("_object"), "_raw"
+        *keep, _json_object_test(F.col("_text"), F.col("_std"), F.col("_closers")).alias("_object"), "_raw", "_v"
     )
     fields = []
     for name in CLEAN_COLUMNS:
         value = F.col("_raw")[name]
         if name in _DATE_FIELDS:
             value = parse_iso_date(value)
+        elif name in _TEXT_FIELDS:
+            # from_json renders a number or boolean as text; only a JSON string counts.
+            json_type = F.schema_of_variant(F.variant_get(F.col("_v"), f"$.{name}", "variant"))
+            value = F.when(json_type == "STRING", value)
         fields.append(F.when(F.col("_object"), value).alias(name))
     return staged.select(*keep, "_object", *fields)
 
