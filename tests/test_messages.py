@@ -56,10 +56,11 @@ def test_encode_then_decode_round_trips(spark, small_tables):
 def test_trailing_content_is_corrupt(spark):
     # Made-up payloads with content after the object.
     values = ['{"Customer_ID":5}] x', '{"Customer_ID":5},{"b":2}', '{"Customer_ID":5} {}',
-              '{"Customer_ID":5,"FullName":"a}]b"}', '{"Customer_ID":5,"FullName":"q\\"}"}']
+              '{"Customer_ID":5,"FullName":"a}]b"}', '{"Customer_ID":5,"FullName":"q\\"}"}',
+              '{"Customer_ID":5}]]]]', '{"Customer_ID":5}]]}']
     df = spark.createDataFrame([(0, i, v.encode()) for i, v in enumerate(values)], "partition int, offset bigint, value binary")
     statuses = [r["status"] for r in decode_messages(df).orderBy("offset").collect()]
-    assert statuses == ["corrupt", "corrupt", "corrupt", "no_key", "no_key"]
+    assert statuses == ["corrupt", "corrupt", "corrupt", "no_key", "no_key", "corrupt", "corrupt"]
 
 
 def test_text_fields_must_be_json_strings(spark):

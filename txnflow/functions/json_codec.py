@@ -54,7 +54,8 @@ def _json_object_test(text: Column, standard: Column, closers: Column) -> Column
     wrap = closers + 1
     wrapped = F.concat(F.repeat(F.lit("["), wrap), standard, F.repeat(F.lit("]"), wrap))
     single = F.json_array_length(F.concat(F.lit("["), standard, F.lit("]"))) == 1
-    valid = F.try_parse_json(wrapped).isNotNull() & single & text.rlike(r"^\s*\{")
+    bounded = text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
+    valid = F.try_parse_json(wrapped).isNotNull() & single & bounded
     return F.coalesce(valid, F.lit(False))
 
 
@@ -68,9 +69,10 @@ def is_json_object(text: Column) -> Column:
 
     ``try_parse_json`` stops after the first complete value and ignores what
     follows, so the text is also parsed wrapped in more brackets than it has
-    closing brackets outside strings: any trailing content then breaks the
-    wrapper. ``json_array_length`` of the text in one bracket pair must be 1,
-    which rules out a list of several values. Bare NaN and Infinity number
+    closing brackets outside strings, and the text must end with ``}``: any
+    trailing content then either breaks the wrapper or leaves it open.
+    ``json_array_length`` of the text in one bracket pair must be 1, which
+    rules out a list of several values. Bare NaN and Infinity number
     tokens, which the encoder writes for non-finite amounts, are accepted.
     """
     standard = _standard_json(text)
