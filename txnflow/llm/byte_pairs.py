@@ -18,6 +18,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from itertools import filterfalse
 
 import numpy as np
 import pandas as pd
@@ -29,8 +30,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 CACHED_WORDS = 500_000
 LONGEST_CACHED = 64
-# Tree cells handled at once, which bounds the memory of a batch of trees.
-CELLS = 1 << 20
+# Tree cells handled at once: few enough to stay in a processor's cache.
+CELLS = 1 << 17
 NONE = np.int64(1) << 62
 
 
@@ -58,7 +59,10 @@ class BytePairs:
         self.split = regex.compile(PATTERN).findall
         # A space between two other whitespace characters belongs to a longer run.
         self.inner_space = re.compile(r"\s (?:\s|\Z)").search
+        # So does a line feed beside whitespace, and a stop or comma that follows anything but a letter or digit.
+        self.inner_mark = re.compile(r"[.,](?<=[\W_][.,])|\n(?:(?<=\s\n)|\s|\Z)").search
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _pair_rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left * self.size + right
@@ -143,30 +147,41 @@ class BytePairs:
     def _learn(self, words: set[str]) -> None:
         """Add words (their leading space included) to the cache."""
         # Letters after at most one space are a single piece; only other words need the pattern.
-        cut = {word: self.split(word) for word in words if not (word[1:] or word).isalpha() or not (word[:1] == " " or word.isalpha())}
-        pieces = list((words - cut.keys()).union(*cut.values()))
+        whole = [w for w in words if w[1:].isalpha() and (w[0] == " " or w[0].isalpha())]
+        self.words.update(zip(whole, self.merge([w.encode() for w in whole]), strict=True))
+        cut = {w: self.split(w) for w in words.difference(whole)}
+        pieces = [p for p in set().union(*cut.values()) if p not in self.words]
         ids = dict(zip(pieces, self.merge([p.encode() for p in pieces]), strict=True))
         for word, found in cut.items():
-            self.words[word] = b"".join([ids[p] for p in found])
-        for word in words - cut.keys():
-            self.words[word] = ids[word]
+            self.words[word] = b"".join([ids[p] if p in ids else self.words[p] for p in found])
 
-    def encode_batch(self, texts: list[str]) -> list[bytes]:
-        """Packed ids of each text.
+    def _cut(self, text: str) -> list[str]:
+        """Parts of a text that end where pieces end: mostly words, to be found in the cache.
 
-        Every piece boundary falls before a lone space, so texts are cut
-        there first and most words come from the cache. Texts in which a
-        space lies inside a longer run of whitespace take the pattern as a
-        whole.
+        Every lone space starts a piece, and so do stops, commas and line
+        feeds after a word. Where they stand in longer runs of their kind,
+        the pattern has to decide.
         """
-        parts = [
-            self.split(text) if "\0" in text or self.inner_space(text) else text.replace(" ", "\0 ").split("\0")
-            for text in texts
-        ]
-        new = set().union(*parts) - self.words.keys()
-        if len(self.words) + len(new) > CACHED_WORDS:
-            self.words.clear()
+        if "\0" in text or self.inner_space(text):
+            return self.split(text)
+        parts = text.replace(" ", "\0 ")
+        if not self.inner_mark(text):
+            parts = parts.replace(",", "\0,").replace(".", "\0.").replace("\n", "\0\n\0")
+        return parts.split("\0")
+
+    def encode_batch(self, texts: list[str]) -> list[bytes]:
+        """Packed ids of each text."""
+        parts = [self._cut(text) for text in texts]
+        new = set()
+        for words in parts:
+            new.update(filterfalse(self.words.__contains__, words))
+        if len(self.words) + len(new) > CACHED_WORDS // 2:
+            # The words in use move on from the older half of the cache; the others go with it.
+            self.older, self.words = self.words, {}
             new = set().union(*parts)
+        for word in [w for w in new if w in self.older]:
+            self.words[word] = self.older[word]
+            new.discard(word)
         self._learn(new)
         known = self.words.__getitem__
         packed = [b"".join(map(known, words)) for words in parts]
@@ -201,7 +216,7 @@ def read_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> bytes:
         return f.read()
 
 
-def _blocks(texts: pd.Series, most: int = 4_000_000) -> Iterator[list[str]]:
+def _blocks(texts: pd.Series, most: int = 1_000_000) -> Iterator[list[str]]:
     """Runs of texts of about ``most`` characters, nulls as empty texts."""
     block, held = [], 0
     for text in texts:
