@@ -216,12 +216,11 @@ def similar_documents(documents: DataFrame, similarity: float = SIMILARITY, reca
     rows = spark.read.parquet(work)
     copies = rows.where("text_key is not null").groupBy("text_key").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
     # Of all copies, one row brings the paths and shingles of the text.
-    owners = copies.where("first_id is not null").select("text_key", "copies", F.col("first_id").alias("doc_id"))
-    texts = rows.join(owners.select("text_key", "doc_id"), ["text_key", "doc_id"], "left_semi")
-    buckets = _buckets(texts.select("text_key", *[f"level{i}" for i in range(1, DEPTH + 1)]))
-    met = buckets.groupBy("text_key").agg(F.collect_set("bucket").alias("buckets")).join(copies.drop("first_id"), "text_key")
-    dealt = rows.select("text_key", "doc_id", "shingles").join(owners.select("text_key", "doc_id"), ["text_key", "doc_id"], "left_semi")
-    dealt = dealt.drop("doc_id").dropDuplicates(["text_key"]).join(met, "text_key").withColumn("bucket", F.explode("buckets"))
+    levels = rows.drop("shingles").join(copies.drop("copies"), "text_key").where("doc_id = first_id")
+    buckets = _buckets(levels.select("text_key", *[f"level{i}" for i in range(1, DEPTH + 1)]))
+    met = buckets.groupBy("text_key").agg(F.collect_set("bucket").alias("buckets")).join(copies, "text_key")
+    dealt = rows.select("text_key", "doc_id", "shingles").join(met, "text_key").where("doc_id = first_id")
+    dealt = dealt.dropDuplicates(["text_key"]).withColumn("bucket", F.explode("buckets"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     found = dealt.repartition(parts, "bucket").sortWithinPartitions("bucket").select("text_key", "copies", "shingles", "buckets", "bucket")
     found = found.mapInPandas(_compare(similarity), "text_key long, root long, links long").checkpoint()
