@@ -5,6 +5,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import brute
+from pyspark.sql import functions as F
+
 from txnflow.operators.chunking import assign_chunks, chunk_plan, chunk_report, number_rows
 from txnflow.operators.customers import connected_ids, customer_identity_resolution
 from txnflow.operators.cleaning import clean_transactions
@@ -31,6 +33,13 @@ def test_ordered_numbering_follows_the_order(spark):
     assert [(r["a"], r["b"]) for r in rows] == sorted((i % 7, i) for i in range(300))
 
 
+def test_shuffled_input_keeps_all_rows(spark):
+    # Adaptive execution may merge shuffle partitions differently each time such an input is evaluated.
+    df = spark.range(200_000).select(F.xxhash64("id").alias("h"), F.repeat(F.lit("x"), 200).alias("text")).dropDuplicates(["h"])
+    found = number_rows(df).agg(F.count("*"), F.countDistinct("_row_id"), F.min("_row_id"), F.max("_row_id")).collect()[0]
+    assert tuple(found) == (200_000, 200_000, 0, 199_999)
+
+
 def test_numbering_never_sends_rows_to_one_partition(spark):
     plan = number_rows(spark.range(1000).repartition(4))._jdf.queryExecution().executedPlan().toString()
     # Only the per-partition counts (one row per partition) are gathered.
