@@ -1,7 +1,7 @@
 from collections import Counter
 
 from tests import brute
-from txnflow.functions.json_codec import decode_payload
+from txnflow.functions.json_codec import with_decoded_payload
 from txnflow.operators.messages import decode_messages, message_rejects
 from txnflow.plans.pipelines import encode_messages
 from txnflow.operators.cleaning import clean_transactions
@@ -47,12 +47,20 @@ def test_made_up_payloads(spark):
 def test_encode_then_decode_round_trips(spark, small_tables):
     clean = clean_transactions(spark.read.parquet(f"{small_tables}/txn_raw.parquet"), "2025-06-19")
     encoded = encode_messages(clean)
-    decoded = encoded.select(decode_payload("value").alias("d")).select("d.*")
+    decoded = with_decoded_payload(encoded, "value", []).drop("_object")
     assert Counter(tuple(r) for r in decoded.collect()) == Counter(tuple(r) for r in clean.collect())
     keys = encoded.select("key").collect()
     assert all(k["key"].count("-") >= 3 for k in keys)
 
 
+def test_only_bare_numbers_are_amounts(spark):
+    # Made-up payloads with the amount as a number and as text.
+    values = ['"NaN"', '"Infinity"', '"12.5"', "12.5", "3"]
+    df = spark.createDataFrame([(i, '{"Transaction_Amount": %s}' % v) for i, v in enumerate(values)], "i int, value string")
+    amounts = {r["i"]: r["Transaction_Amount"] for r in with_decoded_payload(df, "value", ["i"]).collect()}
+    assert amounts == {0: None, 1: None, 2: None, 3: 12.5, 4: 3.0}
+
+
 def test_trailing_content_is_corrupt(spark):
     # Made-up payloads with content after the object.
     values = ['{"Customer_ID":5}] x', '{"Customer_ID":5},{"b":2}', '{"Customer_ID":5} {}',

@@ -114,7 +114,8 @@ def test_end_to_end_figures_are_consistent(spark, small_tables):
     by = defaultdict(list)
     for f in figures:
         by[f["figure"]].append(f)
-    assert set(by) == {"average_ticket", "total_turnover", "avg_ticket_by_category_gender", "daily_turnover", "category_share"}
+    assert set(by) == {"average_ticket", "total_turnover", "avg_ticket_by_category_gender", "daily_turnover", "category_share", "amounts_left_out"}
     total = by["total_turnover"][0]["value"]
     daily = sum(f["value"] for f in by["daily_turnover"])
-    assert (math.isinf(total) and math.isinf(daily)) or math.isclose(total, daily, rel_tol=1e-9)
+    assert all(math.isfinite(f["value"]) for f in figures if f["value"] is not None)
+    assert math.isclose(total, daily, rel_tol=1e-9)

@@ -101,6 +101,10 @@ def with_decoded_payload(df: DataFrame, text: str, keep: list[str]) -> DataFrame
         value = F.col("_raw")[name]
         if name in _DATE_FIELDS:
             value = parse_iso_date(value)
+        elif name == "Transaction_Amount":
+            # from_json also reads a quoted "NaN" or "Infinity" as a number; only a bare one counts.
+            json_type = F.schema_of_variant(F.variant_get(F.col("_v"), f"$.{name}", "variant"))
+            value = F.when(json_type != "STRING", value)
         elif name in _TEXT_FIELDS:
             # from_json renders a number or boolean as text; only a JSON string counts.
             json_type = F.schema_of_variant(F.variant_get(F.col("_v"), f"$.{name}", "variant"))
@@ -109,25 +113,6 @@ def with_decoded_payload(df: DataFrame, text: str, keep: list[str]) -> DataFrame
     return staged.select(*keep, "_object", *fields)
 
 
-def decode_payload(text: Column | str) -> Column:
-    """Struct of the nine payload fields (clean names and types); all NULL unless an object.
-
-    Convenient for single expressions; :func:`with_decoded_payload` does the
-    same work once per record for whole frames.
-    """
-    if isinstance(text, str):
-        text = F.col(text)
-    parsed = F.from_json(text, PAYLOAD_DDL)
-    obj = is_json_object(text)
-    fields = []
-    for name in CLEAN_COLUMNS:
-        value = parsed[name]
-        if name in _DATE_FIELDS:
-            value = parse_iso_date(value)
-        fields.append(F.when(obj, value).alias(name))
-    return F.struct(*fields)
-
-
 def utf8_text(data: Column) -> Column:
     """Binary to UTF-8 text with invalid byte sequences replaced by U+FFFD."""
     return F.make_valid_utf8(data.cast("string"))

@@ -27,14 +27,13 @@ def _non_finite(amount: Column) -> Column:
 
 def money_sum(amount: Column, strict: bool = False) -> Column:
     """Aggregate: exact sum of non-NULL amounts as DOUBLE, NULL when none."""
+    # Finite amounts too large for the decimal image are summed as doubles, like the others of their group.
+    exact = F.sum(amount.try_cast(_DECIMAL)).cast("double")
+    unfit = F.count_if(amount.isNotNull() & amount.try_cast(_DECIMAL).isNull()) > 0
     if strict:
-        checked = F.when(
-            _non_finite(amount),
-            F.raise_error(F.lit("non-finite transaction amount in a money total")),
-        ).otherwise(amount.cast(_DECIMAL))
-        return F.sum(checked).cast("double")
-    exact = F.sum(F.when(~_non_finite(amount), amount.cast(_DECIMAL))).cast("double")
-    return F.when(F.count_if(_non_finite(amount)) > 0, F.sum(amount)).otherwise(exact)
+        refused = F.raise_error(F.lit("non-finite transaction amount in a money total")).cast("double")
+        amount = F.when(_non_finite(amount), refused).otherwise(amount)
+    return F.when(unfit, F.sum(amount)).otherwise(exact)
 
 
 def money_avg(amount: Column, strict: bool = False) -> Column:

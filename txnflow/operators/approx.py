@@ -9,19 +9,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Target relative standard deviation of distinct counts; 5 percent is
-# many deviations away.
-DISTINCT_RSD = 0.01
+# Logarithm of the sketch's buckets: with 16,384 of them a small count is exact
+# or nearly so, and a large one deviates by about 0.8 percent.
+DISTINCT_LOG_BUCKETS = 14
 # Quantile sketch accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 # Heavy-hitter sketch size; its count error is about 3.5 * N / size.
 HEAVY_HITTER_ITEMS = 20_000
 
 
+def _distinct(name: str):
+    return F.hll_sketch_estimate(F.hll_sketch_agg(name, DISTINCT_LOG_BUCKETS)).cast("double")
+
+
 def approx_distinct_customers_daily(df: DataFrame) -> DataFrame:
-    """Per day: estimated distinct customer_id (HyperLogLog++)."""
+    """Per day: estimated distinct customer_id (HyperLogLog)."""
     return df.groupBy("date").agg(
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("double").alias("approx_customers")
+        _distinct("customer_id").alias("approx_customers")
     )
 
 
@@ -30,7 +34,7 @@ def approx_distinct_customers_monthly_by_category(df: DataFrame) -> DataFrame:
     return (
         df.where(F.col("category").isNotNull())
         .groupBy(F.trunc("date", "month").alias("month"), "category")
-        .agg(F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("double").alias("approx_customers"))
+        .agg(_distinct("customer_id").alias("approx_customers"))
     )
 
 

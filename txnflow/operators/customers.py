@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from txnflow.functions.text import collapse_white_space
 from txnflow.operators.cleaning import CLEAN_TXN_CTE
+from txnflow.operators.components import connected_components
 from txnflow.session import checkpoint_root
 
 
@@ -83,28 +84,15 @@ def identity_links(clean: DataFrame) -> DataFrame:
 def connected_ids(links: DataFrame) -> DataFrame:
     """Connected components of the customer/identity graph; returns (customer_id, person_id).
 
-    Min-label propagation: each identity takes the smallest label of its
-    customers, each customer the smallest label of its identities, until no
-    label changes. Every round is two grouped aggregations and a join, and
-    its result is checkpointed to cut lineage. ``person_id`` is the smallest
-    customer id of the component.
+    Every customer is linked to the smallest customer of each of its
+    identities; ``person_id`` is the smallest customer id of the component.
     """
     checkpoint_root(links.sparkSession)
-    labels = links.select("customer_id").distinct().withColumn("label", F.col("customer_id")).checkpoint()
-    # Labels only ever decrease, so an unchanged sum means no label changed.
-    label_sum = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).collect()[0][0]
-    while True:
-        ident = links.join(labels, "customer_id").groupBy("identity").agg(F.min("label").alias("label"))
-        labels = (
-            links.join(ident, "identity")
-            .groupBy("customer_id")
-            .agg(F.min("label").alias("label"))
-            .checkpoint()
-        )
-        new_sum = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).collect()[0][0]
-        if new_sum == label_sum:
-            return labels.withColumnRenamed("label", "person_id")
-        label_sum = new_sum
+    links = links.checkpoint()
+    first = links.groupBy("identity").agg(F.min("customer_id").alias("b"))
+    persons = connected_components(links.join(first, "identity").select(F.col("customer_id").alias("a"), "b"))
+    found = links.select("customer_id").distinct().join(persons.withColumnRenamed("node", "customer_id"), "customer_id", "left")
+    return found.select("customer_id", F.coalesce("component", "customer_id").alias("person_id"))
 
 
 def customer_identity_resolution(clean: DataFrame) -> DataFrame:

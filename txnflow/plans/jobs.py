@@ -38,8 +38,7 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    # JSON decoding is the heaviest per-row work here, worth spreading a small input for.
-    return read_table(spark, tables_dir, "txn_messages", spread=True)
+    return read_table(spark, tables_dir, "txn_messages")
 
 
 def _clean(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
@@ -53,7 +52,9 @@ def clean_transactions(spark, tables_dir):
 
 
 def clean_rejects(spark, tables_dir):
-    return cleaning.clean_rejects(_raw(spark, tables_dir))
+    quarantine = f"{new_work_dir(spark, 'clean-rejects')}/quarantine"
+    pipelines.write_clean_rejects(_raw(spark, tables_dir), quarantine)
+    return spark.read.parquet(quarantine)
 
 
 def clean_category_share(spark, tables_dir):
@@ -286,7 +287,7 @@ def keyed_table_load(spark, tables_dir):
 
 def daily_clean_refresh(spark, tables_dir):
     out = new_work_dir(spark, "clean")
-    return pipelines.daily_refresh(spark, table_path(tables_dir, "txn_raw"), out, REPORT_RUN_DATE, preview=0)
+    return pipelines.daily_refresh(spark, table_path(tables_dir, "txn_raw"), out, REPORT_RUN_DATE)
 
 
 def daily_drop_clean(spark, tables_dir):
@@ -315,29 +316,24 @@ def publish_in_chunks(spark, tables_dir):
 
 def end_to_end_metrics(spark, tables_dir):
     work = new_work_dir(spark, "end-to-end")
-    clean = pipelines.daily_refresh(spark, table_path(tables_dir, "txn_raw"), f"{work}/clean", REPORT_RUN_DATE, preview=0)
+    clean = pipelines.daily_refresh(spark, table_path(tables_dir, "txn_raw"), f"{work}/clean", REPORT_RUN_DATE)
     topic = Topic("txn-clean", folder=f"{work}/topic")
     pipelines.publish_in_chunks(clean, topic, f"{work}/outbox")
     table = ingest.run_ingest_to_end(spark, topic, ingest.IngestPaths.under(f"{work}/ingest"), starting_offsets="earliest")
     table.compact()
-    return pipelines.dashboard_figures(table.read(), strict=False)
+    return pipelines.dashboard_figures(table.read())
 
 
 # Streaming ---------------------------------------------------------------------
 
-def _messages_topic(spark: SparkSession, tables_dir: str, spread: bool = True) -> Topic:
-    # Decoding is the heavy per-record work, so spread each micro-batch over
-    # the cluster's cores (Kafka splits offset ranges to do the same).
-    return Topic(
-        "txn-clean", folder=tables_dir, file_filter="txn_messages.parquet",
-        min_partitions=spark.sparkContext.defaultParallelism if spread else None,
-    )
+def _messages_topic(tables_dir: str) -> Topic:
+    return Topic("txn-clean", folder=tables_dir, file_filter="txn_messages.parquet")
 
 
 def _ingest(spark, tables_dir, on_conflict="upsert"):
     paths = ingest.IngestPaths.under(new_work_dir(spark, "ingest"))
     table = ingest.run_ingest_to_end(
-        spark, _messages_topic(spark, tables_dir), paths, starting_offsets="earliest",
+        spark, _messages_topic(tables_dir), paths, starting_offsets="earliest",
         on_conflict=on_conflict, initial=_serving(spark, tables_dir),
     )
     return table, paths
@@ -362,7 +358,7 @@ def ingest_stream_append(spark, tables_dir):
 
 def _run_upserting(spark, tables_dir, build, keys, name):
     work = new_work_dir(spark, name)
-    records = stream_topic(spark, _messages_topic(spark, tables_dir), f"{work}/checkpoint", "earliest")
+    records = stream_topic(spark, _messages_topic(tables_dir), f"{work}/checkpoint", "earliest")
     query, table = stateful.start_upserting(spark, build(records), keys, f"{work}/table", f"{work}/checkpoint")
     try:
         query.processAllAvailable()
@@ -394,8 +390,7 @@ def stream_late_purchases(spark, tables_dir):
 
 def stream_archive_to_folder(spark, tables_dir):
     work = new_work_dir(spark, "archive")
-    # Not spread: each writer task opens a file per processing date it holds.
-    records = stream_topic(spark, _messages_topic(spark, tables_dir, spread=False), f"{work}/checkpoint", "earliest")
+    records = stream_topic(spark, _messages_topic(tables_dir), f"{work}/checkpoint", "earliest")
     query = stateful.start_archive(records, f"{work}/archive", f"{work}/checkpoint")
     try:
         query.processAllAvailable()

@@ -144,25 +144,27 @@ def read_outbox(spark: SparkSession, outbox: str) -> DataFrame:
     return spark.read.parquet(outbox).select("chunk_id", "key", "value")
 
 
-def dashboard_figures(serving: DataFrame, strict: bool = True) -> DataFrame:
+def dashboard_figures(serving: DataFrame) -> DataFrame:
     """The five dashboard figures in one long table: ``figure``, ``label``, ``value``.
 
-    With ``strict=False`` a NaN or infinite amount shows up in the figures
-    (as NaN or infinity) instead of failing the job.
-
     average_ticket and total_turnover have no label; avg_ticket_by_category_gender
     is labelled 'category / gender'; daily_turnover by the date; category_share
-    by the category.
+    by the category. NaN and infinite amounts are left out of all of them,
+    and ``amounts_left_out`` says how many there were.
     """
+    unusable = F.isnan("transaction_amount") | F.col("transaction_amount").isin(float("inf"), float("-inf"))
+    left_out = serving.agg(F.count_if(unusable).cast("double"))
+    serving = serving.where(unusable.isNull() | ~unusable)
     parts = [
-        metrics.average_ticket(serving, strict=strict).select(F.lit("average_ticket").alias("figure"), F.lit(None).cast("string").alias("label"), F.col("avg_ticket").alias("value")),
-        metrics.total_turnover(serving, strict=strict).select(F.lit("total_turnover"), F.lit(None).cast("string"), F.col("turnover")),
+        metrics.average_ticket(serving, strict=True).select(F.lit("average_ticket").alias("figure"), F.lit(None).cast("string").alias("label"), F.col("avg_ticket").alias("value")),
+        metrics.total_turnover(serving, strict=True).select(F.lit("total_turnover"), F.lit(None).cast("string"), F.col("turnover")),
         metrics.average_ticket_by_category_gender(serving).select(
             F.lit("avg_ticket_by_category_gender"), F.concat_ws(" / ", "category", "gender"), F.col("avg_ticket")
         ),
         metrics.daily_turnover(serving).select(F.lit("daily_turnover"), F.col("date").cast("string"), F.col("turnover")),
         metrics.category_share(serving).select(F.lit("category_share"), F.col("category"), F.col("share")),
     ]
+    parts.append(left_out.select(F.lit("amounts_left_out"), F.lit(None).cast("string"), "*"))
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p.toDF("figure", "label", "value"))

@@ -19,25 +19,9 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read table ``name``; with ``spread``, see :func:`spread_small_input`."""
-    df = spark.read.parquet(table_path(tables_dir, name))
-    return spread_small_input(df) if spread else df
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the cluster has cores.
-
-    A small file with one row group is read by a single task, which then
-    does all of the row-wise parsing alone. Below the default parallelism
-    the rows are dealt round-robin over that many partitions (Spark sorts
-    before dealing, so a recomputed partition gets the same rows); large
-    inputs, already split into many partitions, pass through untouched.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read table ``name``."""
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def parquet_scan(spark: SparkSession, path: str) -> DataFrame:

@@ -37,8 +37,7 @@ class Topic:
     folder: str | None = None
     file_filter: str | None = None
     partitions: int = DEFAULT_TOPIC_PARTITIONS
-    # Least number of partitions a micro-batch is read into: Kafka splits
-    # offset ranges to reach it; a folder topic deals its rows out round-robin.
+    # Least number of partitions a Kafka micro-batch is read into, by splitting offset ranges.
     min_partitions: int | None = None
 
     @property
@@ -93,8 +92,6 @@ def stream_topic(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     records = reader.parquet(topic.folder)
-    if topic.min_partitions:
-        records = records.repartition(topic.min_partitions)
     if starting_offsets == "earliest":
         return records
     if starting_offsets != "latest":
