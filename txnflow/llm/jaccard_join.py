@@ -71,6 +71,16 @@ def shingles(words: list[bytes], size: int = SHINGLE) -> np.ndarray:
     return np.unique((hashes >> np.uint64(32)).astype(np.uint32))
 
 
+def packed(tokens: np.ndarray) -> bytes:
+    """Sorted hashes as their differences, byte by byte: the high bytes are mostly zero and compress well."""
+    return np.diff(tokens, prepend=np.uint32(0)).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(4, -1).T).view("<u4").ravel()
+    return np.cumsum(steps, dtype=np.uint32)
+
+
 def chosen_paths(tokens: np.ndarray, runs: int, similarity: float = SIMILARITY, depth: int = DEPTH) -> list[list[tuple[int, int]]]:
     """For each level, (parent path, path) pairs: the picks of a set of tokens that extend its earlier picks."""
     levels: list[list[tuple[int, int]]] = [[] for _ in range(depth)]
@@ -109,7 +119,7 @@ def _prepare(runs: int):
                 key = int.from_bytes(hashlib.blake2b(b" ".join(words), digest_size=8).digest(), "little", signed=True)
                 tokens = shingles(words)
                 levels = [[{"parent": _signed(a), "path": _signed(b)} for a, b in level] for level in chosen_paths(tokens, runs)]
-                rows.append((key, tokens.tobytes(), *levels))
+                rows.append((key, packed(tokens), *levels))
             else:
                 rows.append((None, None, *[[]] * DEPTH))
         columns = [c.split()[0] for c in _PREPARED.split(", ")]
@@ -145,7 +155,7 @@ def _compare(similarity: float):
         n, bucket = len(group), group["bucket"].iloc[0]
         if n < 2:
             return None
-        sets = [np.frombuffer(s, dtype=np.uint32) for s in group["shingles"]]
+        sets = [unpacked(s) for s in group["shingles"]]
         sizes = np.array([len(s) for s in sets])
         tokens = np.concatenate(sets)
         owners = np.repeat(np.arange(n), sizes)
