@@ -56,6 +56,8 @@ def test_secrets_and_their_redaction(spark, odd_documents, no_documents):
     rng = random.Random(1)
     drawn = [("".join(rng.choices(secret_scan.ALPHABET[:62], k=24)), True) for _ in range(200)]
     plain = [(f"plain-identifier-{w}-name-{i}", False) for w in ("long", "some", "other") for i in range(100)]
+    # Every character also has an ordinary successor.
+    plain += [(f"{c}e" * 500, False) for c in secret_scan.ALPHABET[:62]] + [("some-long-identifier-name-2-" * 200, False)]
     samples = spark.createDataFrame(drawn + plain, "token string, is_random boolean")
     ratios = secret_scan.fit_ratios(samples)
     df = secret_scan.find_secrets(spark.createDataFrame(list(enumerate(texts)), "i int, text string"), ratios)
@@ -65,7 +67,8 @@ def test_secrets_and_their_redaction(spark, odd_documents, no_documents):
     assert found[2] == [("access", texts[2])] and found[3] == [("hex", texts[3])]
     assert found[4] == [("random", texts[4])] and found[5] == []
     assert secret_scan.redact(df).where("i = 0").collect()[0]["text"] == "[SECRET] secret=ab"
-    assert all(r["score"] == [] for r in secret_scan.find_secrets(odd_documents, ratios, out="score").collect())
+    odd = {r["text"]: [tuple(s) for s in r["score"]] for r in secret_scan.find_secrets(odd_documents, ratios, out="score").collect()}
+    assert {t: s for t, s in odd.items() if s} == {"a" * 5000: [("hex", 0, 5000)]}
     assert secret_scan.fit_ratios(secret_scan.labelled_tokens(no_documents)) == [0.0] * secret_scan.CLASSES**2
 
 

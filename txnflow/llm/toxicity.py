@@ -104,10 +104,11 @@ def fit_toxicity(labelled: DataFrame, seed: int = 7) -> ToxicityModel:
 
     def numbered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"x": list(model.counted(batch["text"].tolist()).astype(np.float32)), "label": batch["label"]})
+            x = model.counted(batch["text"].tolist()).astype(np.float32)
+            yield pd.DataFrame({"x": [row.tobytes() for row in x], "label": batch["label"]})
 
-    rows = labelled.mapInPandas(numbered, "x array<float>, label double").toPandas()
-    x, y = np.stack(rows["x"]), rows["label"].to_numpy(np.float32)
+    rows = labelled.mapInPandas(numbered, "x binary, label double").toPandas()
+    x, y = np.frombuffer(b"".join(rows["x"]), np.float32).reshape(len(rows), -1), rows["label"].to_numpy(np.float32)
     _train(model, x, y, rate, np.random.default_rng(seed))
     return model
 
