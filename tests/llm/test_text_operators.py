@@ -134,6 +134,7 @@ def test_only_maximal_conversations_remain(spark):
     rows = [(c, i, "user", t) for c, turns in log.items() for i, t in enumerate(turns)] + [(4, 0, "user", "hi"), (None, 0, "user", "x")]
     found = chat_format.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
     assert {r["conv_id"]: (r["n_turns"], r["n_copies"]) for r in found.collect()} == {2: (2, 2), 4: (2, 1)}
+    assert {r["conv_id"]: r["text"] for r in found.collect()}[2] == "<|im_start|>user\nhi<|im_end|>\n<|im_start|>user\nhello<|im_end|>\n"
 
 
 def test_captures_are_judged_by_the_list_of_their_day(spark):

@@ -13,22 +13,32 @@ from pyspark.sql import functions as F
 
 TURN = "<|im_start|>%s\n%s<|im_end|>\n"
 PREFIX = ["n_turns", "hash_a", "hash_b"]
+TEXT_HASHES = ["text_a", "text_b"]
 
 
-def rolling_prefixes(conversations: DataFrame) -> DataFrame:
-    """Every turn with its position, the hash of the conversation up to it, and whether it is the last.
+def _turns(conversations: DataFrame) -> DataFrame:
+    """Turns of identified conversations without nulls in role and text, and two hashes of each text."""
+    turns = conversations.where("conv_id is not null").select(
+        "conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
+    )
+    return turns.withColumns({name: F.xxhash64(F.lit(name), "text") for name in TEXT_HASHES})
 
-    Each turn is hashed together with its position, so combining the hashes
-    of a beginning needs no order and identifies its exact sequence.
+
+def rolling_prefixes(turns: DataFrame) -> DataFrame:
+    """Every turn's position, the hash of the conversation up to it, and whether it is the last.
+
+    Works on the hashes of the texts, so the texts themselves are not
+    shuffled. Each turn is hashed together with its position, so combining
+    the hashes of a beginning needs no order and identifies its exact sequence.
     """
-    turns = conversations.select("conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    turns = turns.where("conv_id is not null").dropDuplicates()
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    content = ["turn", "role", *TEXT_HASHES]
+    order = Window.partitionBy("conv_id").orderBy(*content)
+    turns = turns.select("conv_id", *content).distinct()
     turns = turns.withColumn("n_turns", F.row_number().over(order)).withColumn("is_last", F.lead("role").over(order).isNull())
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
     for name in PREFIX[1:]:
-        turns = turns.withColumn(name, F.bit_xor(F.xxhash64(F.lit(name), "n_turns", "role", "text")).over(so_far))
-    return turns
+        turns = turns.withColumn(name, F.bit_xor(F.xxhash64(F.lit(name), "n_turns", "role", *TEXT_HASHES)).over(so_far))
+    return turns.select("conv_id", "is_last", *PREFIX)
 
 
 def format_conversations(conversations: DataFrame, template: str = TURN) -> DataFrame:
@@ -36,16 +46,19 @@ def format_conversations(conversations: DataFrame, template: str = TURN) -> Data
 
     Takes conv_id, turn, role and text. Of equal conversations the smallest
     conv_id stays. Repeated rows count once; turns without a number come
-    first, turns under one number follow by role and text. A missing role is
-    written as ``unknown``, a missing text as empty, and rows without a
-    conv_id belong to no conversation. Marks of the template inside a text
-    are broken up, so no text can open or close a turn.
+    first, turns under one number follow by role and then in an order fixed
+    by their texts. A missing role is written as ``unknown``, a missing text
+    as empty, and rows without a conv_id belong to no conversation. Marks of
+    the template inside a text are broken up, so no text can open or close a
+    turn.
     """
-    turns = rolling_prefixes(conversations)
-    whole = turns.where("is_last").groupBy(*PREFIX).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-    continued = turns.where("not is_last").select(*PREFIX).distinct()
+    turns = _turns(conversations)
+    prefixes = rolling_prefixes(turns)
+    whole = prefixes.where("is_last").groupBy(*PREFIX).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+    continued = prefixes.where("not is_last").select(*PREFIX).distinct()
     kept = whole.join(continued, PREFIX, "left_anti").select("conv_id", "n_copies")
-    line = F.format_string(template, F.replace("role", F.lit("<|"), F.lit("< |")), F.replace("text", F.lit("<|"), F.lit("< |")))
-    lines = turns.select("conv_id", F.struct(F.col("n_turns").alias("n"), line.alias("line")).alias("t")).join(kept, "conv_id")
-    text = F.array_join(F.transform(F.array_sort(F.collect_list("t")), lambda t: t["line"]), "")
-    return lines.groupBy("conv_id").agg(F.count("*").alias("n_turns"), F.first("n_copies").alias("n_copies"), text.alias("text"))
+    safe = {name: F.replace(name, F.lit("<|"), F.lit("< |")) for name in ("role", "text")}
+    line = F.format_string(template, safe["role"], safe["text"]).alias("line")
+    lines = turns.join(kept, "conv_id").select("conv_id", "n_copies", F.struct("turn", "role", *TEXT_HASHES, line).alias("t"))
+    written = lines.groupBy("conv_id").agg(F.first("n_copies").alias("n_copies"), F.array_sort(F.collect_set("t")).alias("t"))
+    return written.select("conv_id", F.size("t").cast("long").alias("n_turns"), "n_copies", F.array_join("t.line", "").alias("text"))
