@@ -18,12 +18,13 @@ def test_refresh_replaces_output_and_keeps_it_on_failure(spark, small_tables, sc
     out = f"{scratch}/clean"
     first = pipelines.daily_refresh(spark, raw, out, "2025-06-19", preview=0)
     assert tuple(first.columns) == CLEAN_COLUMNS
+    rows = first.count()
     second = pipelines.daily_refresh(spark, raw, out, "2025-06-20", preview=0)
     assert {r["processing_date"].isoformat() for r in second.select("processing_date").distinct().collect()} == {"2025-06-20"}
-    assert second.count() == first.count()
+    assert second.count() == rows
     with pytest.raises(Exception):
         pipelines.daily_refresh(spark, f"{scratch}/missing.parquet", out, "2025-06-21", preview=0)
-    current = parquet.read_latest(spark, out)
+    current = spark.read.parquet(out)
     assert {r["processing_date"].isoformat() for r in current.select("processing_date").distinct().collect()} == {"2025-06-20"}
 
 
@@ -67,13 +68,27 @@ def test_drop_slices_replace_only_their_date(spark, small_tables, scratch):
     assert empty.count() == 0
 
 
+def test_redelivered_drop_without_valid_rows_empties_its_slice(spark, small_tables, scratch):
+    source = spark.read.parquet(f"{small_tables}/txn_raw.parquet")
+    days = [r[0] for r in clean_transactions(source, "2025-06-19", keep=("source_file",)).selectExpr("split(source_file, '/')[1]").distinct().limit(2).collect()]
+    drops = source.where(F.split("source_file", "/")[1].isin(days))
+    drops.write.parquet(f"{scratch}/first.parquet")
+    before = pipelines.backfill_drop_slices(spark, f"{scratch}/first.parquet", f"{scratch}/slices").groupBy("drop_date").count().collect()
+    # Made-up redelivery: the same files of one day, with every amount missing.
+    again = drops.where(F.split("source_file", "/")[1] == days[0]).withColumn("transaction_amount", F.lit(None).cast("string"))
+    again.write.parquet(f"{scratch}/again.parquet")
+    after = pipelines.backfill_drop_slices(spark, f"{scratch}/again.parquet", f"{scratch}/slices").groupBy("drop_date").count().collect()
+    assert len(before) == 2 and after == [r for r in before if r["drop_date"].isoformat() != days[0]]
+
+
 def test_snapshot_exports_round_trip(spark, odd_tables, scratch):
     landing = spark.read.parquet(f"{odd_tables}/txn_landing.parquet")
     parquet.snapshot_export(landing, f"{scratch}/snap")
     parquet.snapshot_export(landing, f"{scratch}/snap")
-    back = parquet.read_latest(spark, f"{scratch}/snap")
+    back = spark.read.parquet(f"{scratch}/snap")
     norm = lambda rows: Counter(tuple("nan" if isinstance(v, float) and v != v else v for v in r) for r in rows)
     assert norm(back.collect()) == norm(landing.collect())
+    assert norm(parquet.snapshot_export(landing, f"{scratch}/csv", "csv").collect()) == norm(landing.collect())
     serving = spark.read.parquet(f"{odd_tables}/serving_txn.parquet")
     parquet.month_partitioned_export(serving, f"{scratch}/months")
     months = [p for p in os.listdir(f"{scratch}/months") if p.startswith("month=")]
@@ -88,6 +103,7 @@ def test_publish_sends_each_message_once(spark, small_tables, scratch, sequentia
     topic = Topic("t", folder=f"{scratch}/topic")
     sizes = pipelines.publish_in_chunks(clean, topic, f"{scratch}/outbox", sequential=sequential)
     n = clean.count()
+    assert sizes.count() == -(-n // 100)
     assert sum(r["rows"] for r in sizes.collect()) == n
     sent = read_topic(spark, topic)
     outbox = pipelines.read_outbox(spark, f"{scratch}/outbox")
@@ -116,7 +132,7 @@ def test_command_line_refresh_and_publish(spark, small_tables, scratch):
 
     cli.main(["daily-refresh", "--input", f"{small_tables}/txn_raw.parquet", "--output", f"{scratch}/clean",
               "--run-date", "2025-06-19", "--input-format", "parquet"])
-    clean = parquet.read_latest(spark, f"{scratch}/clean")
+    clean = spark.read.parquet(f"{scratch}/clean")
     cli.main(["publish", "--topic", "t", "--topic-folder", f"{scratch}/topic", "--clean", f"{scratch}/clean",
               "--outbox", f"{scratch}/outbox"])
     assert read_topic(spark, Topic("t", folder=f"{scratch}/topic")).count() == clean.count()

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from txnflow.functions.money import money_avg, money_sum
 from txnflow.operators.ranking import exact_running_sum, top_k_with_ties
+from txnflow.session import new_work_dir
+
 
 def _amount():
     return F.col("transaction_amount")
@@ -254,11 +256,18 @@ def turnover_rollup_category_gender(df: DataFrame) -> DataFrame:
 
 
 def amount_outliers(df: DataFrame, threshold: float = 3.0) -> DataFrame:
-    """Purchases more than ``threshold`` population deviations from their category's mean."""
+    """Purchases more than ``threshold`` population deviations from their category's mean.
+
+    The few statistics are stored first: Spark then knows their size when it
+    plans the join, and need not shuffle the purchases by category.
+    """
     kept = df.where(F.col("category").isNotNull() & _amount().isNotNull())
     stats = kept.groupBy("category").agg(
         F.avg(_amount()).alias("_mean"), F.stddev_pop(_amount()).alias("_sd")
     )
+    stored = new_work_dir(df.sparkSession, "category-statistics")
+    stats.write.parquet(stored)
+    stats = df.sparkSession.read.parquet(stored)
     z = (_amount() - F.col("_mean")) / F.col("_sd")
     return (
         kept.join(stats, "category")

@@ -22,7 +22,6 @@ import argparse
 from pyspark.sql import SparkSession
 
 from txnflow.plans import pipelines
-from txnflow.sources.parquet import read_latest
 from txnflow.sources.topics import Topic
 from txnflow.streaming import ingest
 
@@ -70,7 +69,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "drop-clean":
         pipelines.daily_drop_clean(spark, args.input, args.output, args.drop_date, args.input_format)
     elif args.job == "publish":
-        sizes = pipelines.publish_in_chunks(read_latest(spark, args.clean), _topic(args), args.outbox, sequential=args.sequential)
+        sizes = pipelines.publish_in_chunks(spark.read.parquet(args.clean), _topic(args), args.outbox, sequential=args.sequential)
         print(f"published {sizes.count()} chunks")
     else:
         query = ingest.start_ingest(

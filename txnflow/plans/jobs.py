@@ -10,6 +10,7 @@ and return what a reader of the result sees.
 
 from __future__ import annotations
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from txnflow.operators import analytics, approx, chunking, cleaning, customers, keys, messages, metrics, models, quality
@@ -277,7 +278,7 @@ def landing_csv_import(spark, tables_dir):
 
 def keyed_table_load(spark, tables_dir):
     work = new_work_dir(spark, "landing")
-    parquet.write_version(read_table(spark, tables_dir, "txn_landing"), f"{work}/table")
+    parquet.replace_table(read_table(spark, tables_dir, "txn_landing"), f"{work}/table")
     return pipelines.load_keyed_batch(
         spark, f"{work}/table", _raw(spark, tables_dir), refused_path=f"{work}/refused"
     )
@@ -295,10 +296,17 @@ def daily_drop_clean(spark, tables_dir):
     return pipelines.backfill_drop_slices(spark, table_path(tables_dir, "txn_raw"), out)
 
 
+def daily_drop_clean_single_date(spark, tables_dir, drop_date="2025-01-07", run_date=REPORT_RUN_DATE):
+    """The table of all drop dates after the files of one of them were cleaned again."""
+    out, raw = new_work_dir(spark, "clean-by-drop"), table_path(tables_dir, "txn_raw")
+    pipelines.backfill_drop_slices(spark, raw, out)
+    pipelines.daily_drop_clean(spark, raw, out, drop_date, run_date=run_date, drops_root="incoming")
+    return pipelines.read_drop_slices(spark, out)
+
+
 def landing_snapshot_export(spark, tables_dir):
     target = new_work_dir(spark, "landing-snapshot")
-    parquet.snapshot_export(read_table(spark, tables_dir, "txn_landing"), target)
-    return parquet.read_latest(spark, target)
+    return parquet.snapshot_export(read_table(spark, tables_dir, "txn_landing"), target)
 
 
 def serving_snapshot_export(spark, tables_dir):
@@ -350,10 +358,16 @@ def ingest_rejects(spark, tables_dir):
 
 
 def ingest_stream_append(spark, tables_dir):
-    """Keys that stop the plain-append ingest: repeated in the topic or already served."""
-    records = _messages(spark, tables_dir)
-    accepted = messages.decode_messages(records).where("status = 'ok'")
-    return ingest.append_violations(accepted, _serving(spark, tables_dir))
+    """Run the plain-append ingest and return the keys that stopped it: repeated in the topic or already served."""
+    paths = ingest.IngestPaths.under(new_work_dir(spark, "ingest"))
+    try:
+        ingest.run_ingest_to_end(
+            spark, _messages_topic(tables_dir), paths, starting_offsets="earliest", on_conflict="error", initial=_serving(spark, tables_dir)
+        )
+    except StreamingQueryException as stopped:
+        if ingest.KeyViolation.__name__ not in str(stopped):
+            raise
+    return ingest.read_violations(spark, paths)
 
 
 def _run_upserting(spark, tables_dir, build, keys, name):

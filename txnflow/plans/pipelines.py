@@ -12,7 +12,8 @@ from txnflow.operators.chunking import CHUNK_SIZE, assign_chunks, chunk_sizes
 from txnflow.operators.cleaning import clean_transactions, preview_rows
 from txnflow.operators.quality import drop_date as drop_date_of
 from txnflow.sources.csv_files import csv_scan_text
-from txnflow.sources.parquet import read_latest, write_version
+from txnflow.sources import fs
+from txnflow.sources.parquet import replace_table
 from txnflow.sources.topics import Topic, publish, write_folder_records
 
 
@@ -33,30 +34,34 @@ def daily_refresh(
 ) -> DataFrame:
     """Full refresh of the clean table from every raw drop; returns the new table.
 
-    The output is written as a new complete Snappy Parquet version of
-    ``output_path`` (read it with :func:`txnflow.sources.parquet.read_latest`);
-    a missing input or failed step raises and the previous version stays
-    complete and current. The schema and ``preview`` rows are shown first.
+    ``output_path`` becomes one Snappy Parquet folder with the new rows only;
+    a missing input or failed step raises and leaves the previous table as
+    it was. The schema and ``preview`` rows are shown first.
     """
     clean = clean_transactions(read_raw(spark, input_path, input_format), run_date)
     if preview:
         preview_rows(clean, preview)
-    write_version(clean, output_path)
-    return read_latest(spark, output_path)
+    replace_table(clean, output_path)
+    return spark.read.parquet(output_path)
 
 
 def _in_drop_folder(drop_date: str) -> F.Column:
     return F.col("source_file").rlike(rf"(^|/){drop_date}/[^/]+$")
 
 
-def daily_drop_clean(spark: SparkSession, input_path: str, output_path: str, drop_date: str, input_format: str = "parquet") -> DataFrame:
+def daily_drop_clean(spark: SparkSession, input_path: str, output_path: str, drop_date: str, input_format: str = "parquet", run_date: str | None = None, drops_root: str | None = None) -> DataFrame:
     """Clean one drop date's files into that date's slice of a table partitioned by drop_date.
 
     Only the folder ``drop_date=<D>`` is replaced; other slices are untouched.
-    A date without files gives an empty slice. Returns the slice.
+    A date without files gives an empty slice. Returns the slice. Rows are
+    stamped with ``run_date``, the drop date unless given. With
+    ``drops_root``, the folder of all drop folders, the Parquet scan skips
+    the row groups of other dates.
     """
     raw = read_raw(spark, input_path, input_format).where(_in_drop_folder(drop_date))
-    clean = clean_transactions(raw, drop_date)
+    if drops_root is not None:
+        raw = raw.where(F.col("source_file").startswith(f"{drops_root}/{drop_date}/"))
+    clean = clean_transactions(raw, run_date or drop_date)
     clean.write.mode("overwrite").parquet(f"{output_path.rstrip('/')}/drop_date={drop_date}")
     return read_drop_slices(spark, output_path).where(F.col("drop_date") == F.lit(drop_date).cast("date"))
 
@@ -71,10 +76,12 @@ def clean_drop_slices(raw: DataFrame) -> DataFrame:
 def backfill_drop_slices(spark: SparkSession, input_path: str, output_path: str, input_format: str = "parquet") -> DataFrame:
     """Rebuild the slices of every drop date found in one job; returns the whole table.
 
-    Dynamic partition overwrite replaces exactly the slices present in the
-    input and leaves any other slice untouched.
+    Slices of other dates stay untouched. A slice whose date was delivered
+    again without a single valid row ends up empty.
     """
-    slices = clean_drop_slices(read_raw(spark, input_path, input_format))
+    raw = read_raw(spark, input_path, input_format)
+    slices = clean_drop_slices(raw)
+    earlier = {name.split("=", 1)[1] for name in fs.list_names(spark, output_path) if name.startswith("drop_date=")}
     # Rebalance on the slice column: adaptive execution splits a very large
     # slice over several writers and merges small ones, so one busy day
     # neither stalls a single task nor leaves thousands of tiny files.
@@ -82,6 +89,11 @@ def backfill_drop_slices(spark: SparkSession, input_path: str, output_path: str,
         slices.hint("rebalance", "drop_date").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("drop_date").parquet(output_path)
     )
+    if earlier:
+        delivered = raw.select(drop_date_of(F.col("source_file")).alias("drop_date")).distinct()
+        void = delivered.join(slices.select("drop_date").distinct(), "drop_date", "left_anti").dropna()
+        for date in earlier & {row[0].isoformat() for row in void.collect()}:
+            slices.drop("drop_date").where("false").write.mode("overwrite").parquet(f"{output_path.rstrip('/')}/drop_date={date}")
     return read_drop_slices(spark, output_path)
 
 
@@ -126,7 +138,14 @@ def publish_in_chunks(
         chunks = staged.agg(F.max("chunk_id")).collect()[0][0] or 0
         for chunk in range(1, chunks + 1):
             _send(staged.where(F.col("chunk_id") == chunk), topic)
-    return chunk_sizes(staged)
+    sizes = chunk_sizes(staged)
+    sizes.write.mode("overwrite").parquet(chunk_report_path(outbox))
+    return spark.read.parquet(chunk_report_path(outbox))
+
+
+def chunk_report_path(outbox: str) -> str:
+    """Where publishing leaves the number of rows of each chunk."""
+    return f"{outbox.rstrip('/')}-chunks"
 
 
 def _send(messages: DataFrame, topic: Topic) -> None:
@@ -172,28 +191,28 @@ def dashboard_figures(serving: DataFrame) -> DataFrame:
 
 
 def load_keyed_batch(spark: SparkSession, table_path: str, raw_batch: DataFrame, refused_path: str | None = None) -> DataFrame:
-    """Merge a raw batch into the versioned keyed landing table at ``table_path``; returns the new version.
+    """Merge a raw batch into the keyed landing table at ``table_path``; returns the new table.
 
-    The merged table is written as a new complete version next to the one
-    it was read from; rows refused for a NULL key part go to ``refused_path``.
+    The merged table is written beside the one it was read from and then
+    takes its place; rows refused for a NULL key part go to ``refused_path``.
     """
     from txnflow.operators.keys import keyed_table_load, refused_rows, type_raw_for_landing
 
-    current = read_latest(spark, table_path)
+    current = spark.read.parquet(table_path)
     merged = keyed_table_load(current, raw_batch)
-    write_version(merged, table_path)
+    replace_table(merged, table_path)
     if refused_path:
         refused_rows(type_raw_for_landing(raw_batch)).write.mode("overwrite").parquet(refused_path)
-    return read_latest(spark, table_path)
+    return spark.read.parquet(table_path)
 
 
 def import_landing_csv(spark: SparkSession, lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
-    """Load export lines into a new version of the keyed landing table and quarantine the rest."""
+    """Load export lines as the new keyed landing table and quarantine the rest."""
     from txnflow.sources.csv_lines import landing_csv_import, landing_rejects
 
-    write_version(landing_csv_import(lines), table_path)
+    replace_table(landing_csv_import(lines), table_path)
     landing_rejects(lines).write.mode("overwrite").parquet(quarantine_path)
-    return read_latest(spark, table_path)
+    return spark.read.parquet(table_path)
 
 
 def write_clean_rejects(raw: DataFrame, quarantine_path: str) -> None:

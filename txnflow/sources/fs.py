@@ -1,6 +1,6 @@
-"""File-system listing for any Hadoop path (local, HDFS, object stores).
+"""Listing and renaming for any Hadoop path (local, HDFS, object stores).
 
-Spark has no DataFrame API to list folders, so this one helper reaches the
+Spark has no DataFrame API to list or rename folders, so this one helper reaches the
 Hadoop FileSystem through the session's JVM gateway; it is the only place
 that does.
 """
@@ -28,3 +28,10 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
+
+
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file or folder; ``target`` must not exist."""
+    fs, source = _fs_and_path(spark, path)
+    if not fs.rename(source, _fs_and_path(spark, target)[1]):
+        raise OSError(f"could not rename {path} to {target}")

@@ -1,13 +1,14 @@
 """Parquet tables: scans, whole-table replacement and snapshot exports.
 
-Replacing a table is done by writing a complete new version next to the old
-one and switching readers to it only once Spark has committed it (the
-``_SUCCESS`` marker). A failed run therefore leaves the previous version
-complete and readable, and a job never overwrites the folder it reads.
+A table is replaced by writing the new one beside it and renaming it into
+place once complete. A failed run therefore leaves the previous table
+readable, and a job never overwrites the folder it reads.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,64 +30,34 @@ def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def parquet_overwrite_sink(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace ``path`` with Snappy Parquet and a success marker."""
-    writer = df.write.mode("overwrite").option("compression", "snappy")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def _versions_dir(path: str) -> str:
-    return f"{path.rstrip('/')}/_versions"
+def replace_table(df: DataFrame, path: str, fmt: str = "parquet", **options) -> None:
+    """Make ``path`` hold exactly the rows of ``df``, for any reader of ``fmt``.
 
-
-def write_version(df: DataFrame, path: str, version: int | None = None, partition_by=None) -> str:
-    """Write ``df`` as a new complete version of the table at ``path``; returns its folder.
-
-    The version number defaults to one above the latest complete version.
-    Readers use :func:`read_latest` and never see a partial version.
-    """
-    spark = df.sparkSession
-    if version is None:
-        latest = latest_version(spark, path)
-        version = 0 if latest is None else latest + 1
-    target = f"{_versions_dir(path)}/v{version:010d}"
-    parquet_overwrite_sink(df, target, partition_by)
-    return target
-
-
-def latest_version(spark: SparkSession, path: str) -> int | None:
-    """Number of the newest complete version at ``path``, or None."""
-    done = [
-        int(name[1:])
-        for name in fs.list_names(spark, _versions_dir(path))
-        if name.startswith("v") and fs.exists(spark, f"{_versions_dir(path)}/{name}/_SUCCESS")
-    ]
-    return max(done) if done else None
-
-
-def read_latest(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """The newest complete version of the table at ``path``."""
-    version = latest_version(spark, path)
-    if version is None:
-        raise FileNotFoundError(f"no complete version of table {path}")
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{_versions_dir(path)}/v{version:010d}")
-
-
-def snapshot_export(df: DataFrame, target: str, fmt: str = "parquet") -> str:
-    """Export ``df`` as a complete snapshot folder in ``fmt``; returns the folder written.
-
-    Each run writes a new version; the previous snapshot stays until the new
-    one is complete, and :func:`read_latest` switches to it atomically.
+    The new table is written beside the old one and renamed into place once
+    complete. The old one stays as ``<path>.replaced-<id>`` until whoever
+    looks after the storage removes it. Should the job die between the two
+    renames, both tables are complete beside the missing path.
     """
-    spark = df.sparkSession
-    latest = latest_version(spark, target)
-    version = 0 if latest is None else latest + 1
-    folder = f"{_versions_dir(target)}/v{version:010d}"
-    df.write.mode("overwrite").format(fmt).save(folder)
-    return folder
+    spark, path, run = df.sparkSession, path.rstrip("/"), uuid.uuid4().hex[:12]
+    staged, replaced = f"{path}.staged-{run}", f"{path}.replaced-{run}"
+    df.write.format(fmt).options(**options).save(staged)
+    if fs.exists(spark, path):
+        fs.rename(spark, path, replaced)
+    fs.rename(spark, staged, path)
+
+
+# CSV options under which texts, empty ones and nulls included, are read back as they were.
+CSV_SNAPSHOT = {
+    "header": True, "nullValue": r"\N", "emptyValue": "", "escape": '"', "quoteAll": True, "multiLine": True,
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
+def snapshot_export(df: DataFrame, target: str, fmt: str = "parquet") -> DataFrame:
+    """Replace the snapshot folder ``target`` by all rows of ``df`` in ``fmt``; returns the snapshot read back."""
+    options = CSV_SNAPSHOT if fmt == "csv" else {}
+    replace_table(df, target, fmt, **options)
+    return df.sparkSession.read.schema(df.schema).format(fmt).options(**options).load(target)
 
 
 def month_partitioned_export(df: DataFrame, target: str, date_col: str = "date") -> DataFrame:
