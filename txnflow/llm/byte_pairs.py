@@ -14,10 +14,10 @@ Words repeat, so a worker remembers the ids of the words it has met, up to
 from __future__ import annotations
 
 import base64
-import hashlib
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import filterfalse
 
 import numpy as np
@@ -28,18 +28,44 @@ from pyspark.sql import functions as F
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 LONGEST_CACHED = 64
 # Tree cells handled at once: few enough to stay in a processor's cache.
 CELLS = 1 << 17
 NONE = np.int64(1) << 62
 
 
-class BytePairs:
-    """Encoder and decoder for one vocabulary, given as the bytes of its rank file."""
+def token_ranks(rank_file: bytes) -> dict[bytes, int]:
+    """Rank, which is also the id, of every token in a rank file."""
+    return {base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_file.splitlines()) if a}
+
+
+class Decoder:
+    """Turns ids back into bytes for one vocabulary, given as the bytes of its rank file."""
 
     def __init__(self, rank_file: bytes):
-        self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_file.splitlines()) if a}
+        ranks = token_ranks(rank_file)
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self.lengths = np.array([len(t) for t in tokens], dtype=np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.all_bytes = np.frombuffer(b"".join(tokens), dtype=np.uint8)
+
+    def decode(self, packed: bytes) -> bytes:
+        """The bytes that packed ids stand for."""
+        ids = np.frombuffer(packed, dtype="<u4").astype(np.int64)
+        lengths = self.lengths[ids]
+        ends = np.cumsum(lengths)
+        total = int(ends[-1]) if len(ends) else 0
+        return self.all_bytes[np.arange(total) + np.repeat(self.starts[ids] - ends + lengths, lengths)].tobytes()
+
+
+class Encoder:
+    """Encodes texts with one vocabulary, given as the bytes of its rank file."""
+
+    def __init__(self, rank_file: bytes):
+        self.ranks = token_ranks(rank_file)
         self.size = max(self.ranks.values()) + 1
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int64)
         pairs = {}
@@ -50,12 +76,6 @@ class BytePairs:
                     pairs[left * self.size + right] = rank
         self.pair_keys = np.array(sorted(pairs), dtype=np.int64)
         self.pair_ranks = np.array([pairs[k] for k in self.pair_keys.tolist()], dtype=np.int64)
-        tokens = [b""] * self.size
-        for token, rank in self.ranks.items():
-            tokens[rank] = token
-        self.lengths = np.array([len(t) for t in tokens], dtype=np.int64)
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        self.all_bytes = np.frombuffer(b"".join(tokens), dtype=np.uint8)
         self.split = regex.compile(PATTERN).findall
         # A space between two other whitespace characters belongs to a longer run.
         self.inner_space = re.compile(r"\s (?:\s|\Z)").search
@@ -189,25 +209,16 @@ class BytePairs:
             del self.words[word]
         return packed
 
-    def decode(self, packed: bytes) -> bytes:
-        """The bytes that packed ids stand for."""
-        ids = np.frombuffer(packed, dtype="<u4").astype(np.int64)
-        lengths = self.lengths[ids]
-        ends = np.cumsum(lengths)
-        total = int(ends[-1]) if len(ends) else 0
-        return self.all_bytes[np.arange(total) + np.repeat(self.starts[ids] - ends + lengths, lengths)].tobytes()
-
 
-_LOADED: dict[str, BytePairs] = {}
+@lru_cache(maxsize=1)
+def _encoder(rank_file: bytes) -> Encoder:
+    """The worker's encoder for this vocabulary, built on first use."""
+    return Encoder(rank_file)
 
 
-def _loaded(rank_file: bytes) -> BytePairs:
-    """The worker's encoder for this vocabulary, built on first use."""
-    key = hashlib.sha256(rank_file).hexdigest()
-    if key not in _LOADED:
-        _LOADED.clear()
-        _LOADED[key] = BytePairs(rank_file)
-    return _LOADED[key]
+@lru_cache(maxsize=1)
+def _decoder(rank_file: bytes) -> Decoder:
+    return Decoder(rank_file)
 
 
 def read_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> bytes:
@@ -240,10 +251,11 @@ def encode(df: DataFrame, rank_file: bytes, text: str = "text", ids: str = "toke
 
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:
-        coder = _loaded(shared.value)
+        coder = _encoder(shared.value)
         return pd.Series([ids for block in _blocks(texts) for ids in coder.encode_batch(block)], dtype=object)
 
-    return df.withColumn(ids, packed(F.col(text)))
+    # Marked so that Spark stores the ids instead of encoding again for each expression that uses them.
+    return df.withColumn(ids, packed.asNondeterministic()(F.col(text)))
 
 
 def decode(df: DataFrame, rank_file: bytes, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
@@ -252,7 +264,7 @@ def decode(df: DataFrame, rank_file: bytes, ids: str = "token_ids", decoded: str
 
     @F.pandas_udf("binary")
     def unpacked(packed: pd.Series) -> pd.Series:
-        coder = _loaded(shared.value)
+        coder = _decoder(shared.value)
         return pd.Series([None if p is None else coder.decode(p) for p in packed], dtype=object)
 
     return df.withColumn(decoded, unpacked(F.col(ids)))
