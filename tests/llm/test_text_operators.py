@@ -85,6 +85,22 @@ def test_similar_documents_equal_all_pairs(spark, odd_documents, no_documents):
     assert jaccard_join.similar_documents(no_documents).count() == 0
 
 
+def test_near_copies_in_a_crowd_all_find_each_other(spark, monkeypatch):
+    # Far more near copies than are compared at once, and no path that parts them.
+    monkeypatch.setattr(jaccard_join, "BUCKET", 20)
+    shared = " ".join(f"w{i}" for i in range(100))
+    df = spark.createDataFrame([(i, f"{shared} end{i}") for i in range(90)], "doc_id long, text string")
+    found = jaccard_join.similar_documents(df).collect()
+    assert {(r["class_id"], r["n_links"]) for r in found} == {(0, 89)} and len(found) == 90
+
+
+def test_token_ids_are_computed_once_for_all_their_uses(spark):
+    rank_file = byte_pairs.read_vocabulary()
+    df = spark.createDataFrame([(1, "some text")], "doc_id long, text string").repartition(1)
+    coded = byte_pairs.decode(byte_pairs.encode(df, rank_file), rank_file).selectExpr("length(token_ids)", "decoded")
+    assert len(re.findall(r"\bpacked\(", coded._jdf.queryExecution().optimizedPlan().toString())) == 1
+
+
 def test_winnowing_picks_the_rightmost_minimum_of_every_window():
     text = "abcabcabcabd" * 15
     hashes, positions = fingerprints.winnow(text, gram=4, window=8)

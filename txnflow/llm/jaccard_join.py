@@ -141,9 +141,12 @@ def _buckets(texts: DataFrame) -> DataFrame:
         rows = rows.join(sizes, "path")
         if level < DEPTH:
             rows = rows.where(F.col("n") <= BUCKET)
-        # What no path can split, as a crowd of near copies, is dealt into blocks, in another way for each path.
-        block = F.pmod(F.xxhash64("text_key", "path"), F.ceil(F.col("n") / BUCKET))
-        rows = rows.select("text_key", F.xxhash64("path", block).alias("bucket"))
+        # What no path can split, as a crowd of near copies, is dealt into blocks, and every two blocks meet in a bucket.
+        blocks = F.ceil(F.col("n") / (BUCKET // 2)).cast("int")
+        own = F.pmod(F.xxhash64("text_key"), blocks).cast("int")
+        others = F.filter(F.sequence(F.lit(0), blocks - 1), lambda other: other != own)
+        meetings = F.transform(others, lambda other: F.xxhash64("path", F.least(own, other), F.greatest(own, other)))
+        rows = rows.select("text_key", F.explode(F.when(F.col("n") <= BUCKET, F.array("path")).otherwise(meetings)).alias("bucket"))
         found = rows if found is None else found.unionByName(rows)
     return found
 
