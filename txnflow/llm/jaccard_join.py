@@ -129,15 +129,21 @@ def _prepare(runs: int):
     return prepared
 
 
-def _buckets(texts: DataFrame) -> DataFrame:
-    """(text_key, bucket) rows: every text's buckets with company, large ones split by longer paths."""
+def _buckets(texts: DataFrame, work: str) -> DataFrame:
+    """(text_key, bucket) rows: every text's buckets with company, large ones split by longer paths.
+
+    Bucket sizes are written below ``work``, large buckets apart: Spark then
+    knows how few those are, and only their texts are shuffled further.
+    """
     found, large = None, None
     for level in range(1, DEPTH + 1):
         rows = texts.select("text_key", F.explode(f"level{level}").alias("p")).select("text_key", "p.parent", "p.path")
         if large is not None:
             rows = rows.join(large.select(F.col("path").alias("parent")), "parent", "left_semi")
         sizes = rows.groupBy("path").agg(F.count("*").alias("n")).where("n > 1")
-        large = sizes.where(F.col("n") > BUCKET)
+        sizes.withColumn("large", F.col("n") > BUCKET).write.partitionBy("large").parquet(f"{work}/sizes{level}")
+        sizes = texts.sparkSession.read.schema("path long, n long, large boolean").parquet(f"{work}/sizes{level}")
+        large = sizes.where("large")
         rows = rows.join(sizes, "path")
         if level < DEPTH:
             rows = rows.where(F.col("n") <= BUCKET)
@@ -225,12 +231,13 @@ def similar_documents(documents: DataFrame, similarity: float = SIMILARITY, reca
     runs = math.ceil(-math.log(1 - recall))
     work = new_work_dir(spark, "jaccard-join")
     prepared = documents.select("doc_id", _prepare(runs)("text").alias("p")).select("doc_id", "p.*")
-    prepared.write.parquet(work)
-    rows = spark.read.parquet(work)
+    prepared.write.parquet(f"{work}/prepared")
+    rows = spark.read.parquet(f"{work}/prepared")
     copies = rows.where("text_key is not null").groupBy("text_key").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
     # Of all copies, one row brings the paths and shingles of the text.
     levels = rows.drop("shingles").join(copies.drop("copies"), "text_key").where("doc_id = first_id")
-    buckets = _buckets(levels.select("text_key", *[f"level{i}" for i in range(1, DEPTH + 1)]))
+    levels.drop("doc_id", "first_id").write.parquet(f"{work}/levels")
+    buckets = _buckets(spark.read.parquet(f"{work}/levels"), work)
     met = buckets.groupBy("text_key").agg(F.collect_set("bucket").alias("buckets")).join(copies, "text_key")
     dealt = rows.select("text_key", "doc_id", "shingles").join(met, "text_key").where("doc_id = first_id")
     dealt = dealt.dropDuplicates(["text_key"]).withColumn("bucket", F.explode("buckets"))
