@@ -94,6 +94,23 @@ def test_near_copies_in_a_crowd_all_find_each_other(spark, monkeypatch):
     assert {(r["class_id"], r["n_links"]) for r in found} == {(0, 89)} and len(found) == 90
 
 
+def test_texts_of_one_repeated_word_stay_together_in_a_crowd(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BUCKET", 20)
+    df = spark.createDataFrame([(i, "again " * (i + 5)) for i in range(50)], "doc_id long, text string")
+    assert {(r["class_id"], r["n_links"]) for r in jaccard_join.similar_documents(df).collect()} == {(0, 49)}
+
+
+def test_similar_sets_share_a_path_of_full_length():
+    rng, runs = np.random.default_rng(5), jaccard_join.runs_needed(jaccard_join.RECALL)
+    for own, longer, least in ((4, 5, 0.98), (80, 100, 0.98), (99, 100, 0.999)):
+        met = 0
+        for _ in range(1000):
+            tokens = rng.integers(0, 1 << 32, longer, dtype=np.uint32)
+            ends = [{path for _, path in jaccard_join.chosen_paths(t, runs)[-1]} for t in (tokens[:own], tokens)]
+            met += bool(ends[0] & ends[1])
+        assert met >= least * 1000
+
+
 def test_token_ids_are_computed_once_for_all_their_uses(spark):
     rank_file = byte_pairs.read_vocabulary()
     df = spark.createDataFrame([(1, "some text")], "doc_id long, text string").repartition(1)

@@ -5,9 +5,10 @@ found in either occur in both. Candidates come from chosen paths: each
 document picks shingles at random, but with shared randomness, so similar
 documents tend to pick the same ones. Documents with the same pick form a
 bucket; a bucket too large to compare is split again by a further pick. Small
-buckets are compared pair by pair on exact shingle sets. One run finds a pair
-at the similarity limit with probability ``1 - 1/e`` or more, and runs are
-repeated until their joint probability reaches the wanted recall.
+buckets are compared pair by pair on exact shingle sets. Every document picks
+at least one shingle each time, so none drops out of a large bucket, and equal
+sets stay together to the end. Runs are repeated until a pair at the similarity
+limit meets with the wanted recall, even if all its earlier buckets are large.
 
 Copies of a text are handled as one text throughout.
 """
@@ -81,23 +82,37 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.cumsum(steps, dtype=np.uint32)
 
 
+def runs_needed(recall: float, similarity: float = SIMILARITY, depth: int = DEPTH) -> int:
+    """Runs after which a pair at the similarity limit shares a path of full length with probability ``recall``."""
+    kept = 1.0
+    for _ in range(depth):
+        # A common pick goes on; if neither text drew any, their smallest draws agree as often as the texts do.
+        kept = 1 - math.exp(-kept) + math.exp(1 - 2 / similarity) * similarity * kept
+    return math.ceil(math.log(1 - recall) / math.log(1 - kept))
+
+
 def chosen_paths(tokens: np.ndarray, runs: int, similarity: float = SIMILARITY, depth: int = DEPTH) -> list[list[tuple[int, int]]]:
-    """For each level, (parent path, path) pairs: the picks of a set of tokens that extend its earlier picks."""
+    """For each level, (parent path, path) pairs: the picks of a set of tokens that extend its earlier picks.
+
+    If no draw is small enough for a pick, the smallest one counts.
+    """
     levels: list[list[tuple[int, int]]] = [[] for _ in range(depth)]
     if not len(tokens):
         return levels
     wide = tokens.astype(np.uint64) + np.uint64(1)
-    limit = np.uint64(min((1 << 64) - 1, int((1 << 64) / (similarity * len(tokens)))))
+    # So many tokens, less those already picked, are common to any two similar sets.
+    shared = math.ceil(similarity * len(tokens) - 1e-9)
     paths = [(run, frozenset()) for run in range(runs)]
     for level in levels:
         further = []
         for parent, used in paths:
             draws = _mixed(wide * np.uint64(_BASE) ^ np.uint64((parent + 1) * 0xD6E8FEB86659FD93 % (1 << 64)))
-            for i in np.flatnonzero(draws <= limit).tolist():
-                if i not in used:
-                    path = int(_mixed(draws[i : i + 1] + np.uint64(1))[0])
-                    level.append((parent, path))
-                    further.append((path, used | {i}))
+            limit = np.uint64(((1 << 64) - 1) // max(1, shared - len(used)))
+            picks = [i for i in np.flatnonzero(draws <= limit).tolist() if i not in used]
+            for i in picks or [int(draws.argmin())]:
+                path = int(_mixed(draws[i : i + 1] + np.uint64(1))[0])
+                level.append((parent, path))
+                further.append((path, used | {i}))
         paths = further
     return levels
 
@@ -109,7 +124,7 @@ def _signed(x: int) -> int:
 _PREPARED = "text_key long, shingles binary, " + ", ".join(f"level{i} array<struct<parent:long,path:long>>" for i in range(1, DEPTH + 1))
 
 
-def _prepare(runs: int):
+def _prepare(runs: int, similarity: float):
     @F.pandas_udf(_PREPARED)
     def prepared(texts: pd.Series) -> pd.DataFrame:
         rows = []
@@ -118,7 +133,7 @@ def _prepare(runs: int):
             if words:
                 key = int.from_bytes(hashlib.blake2b(b" ".join(words), digest_size=8).digest(), "little", signed=True)
                 tokens = shingles(words)
-                levels = [[{"parent": _signed(a), "path": _signed(b)} for a, b in level] for level in chosen_paths(tokens, runs)]
+                levels = [[{"parent": _signed(a), "path": _signed(b)} for a, b in level] for level in chosen_paths(tokens, runs, similarity)]
                 rows.append((key, packed(tokens), *levels))
             else:
                 rows.append((None, None, *[[]] * DEPTH))
@@ -228,9 +243,9 @@ def similar_documents(documents: DataFrame, similarity: float = SIMILARITY, reca
     texts under one doc_id count as copies.
     """
     spark = documents.sparkSession
-    runs = math.ceil(-math.log(1 - recall))
+    runs = runs_needed(recall, similarity)
     work = new_work_dir(spark, "jaccard-join")
-    prepared = documents.select("doc_id", _prepare(runs)("text").alias("p")).select("doc_id", "p.*")
+    prepared = documents.select("doc_id", _prepare(runs, similarity)("text").alias("p")).select("doc_id", "p.*")
     prepared.write.parquet(f"{work}/prepared")
     rows = spark.read.parquet(f"{work}/prepared")
     copies = rows.where("text_key is not null").groupBy("text_key").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
