@@ -127,6 +127,15 @@ def test_winnowing_picks_the_rightmost_minimum_of_every_window():
     assert hashes.tolist() == [grams[p] for p in positions.tolist()]
 
 
+def test_short_texts_share_hashes_with_their_edited_copies():
+    rng = random.Random(3)
+    for size in (46, 60, 100, 150):
+        text, other = ("".join(rng.choices("abcdefghij ", k=size)) for _ in range(2))
+        half = size // 2
+        edited = text[: size - half] + other[:half]
+        assert fingerprints.likeness(fingerprints.winnow(text)[0], fingerprints.winnow(edited)[0]) > 0
+
+
 def test_every_document_meets_its_successor(spark, no_documents):
     texts = [t or "" for t in ODD_TEXTS]
     df = spark.createDataFrame([(i * 3, t) for i, t in enumerate(ODD_TEXTS)], "doc_id long, text string")
