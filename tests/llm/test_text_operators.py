@@ -170,6 +170,21 @@ def test_main_text_leaves_the_page_around_it():
     assert main_text.main_text(None) == main_text.main_text("<p></p>") == ""
 
 
+def test_labels_around_an_article_do_not_hide_it():
+    article = "<h1>Title</h1><p>The first sentence of the article.</p>"
+    comments = "<section id=comments><article class=comment-body><p>I disagree with all of this.</p></article></section>"
+    pages = [
+        f'<html class="no-sidebar"><body class="has-sidebar header-fixed"><article>{article}</article>{comments}</body></html>',
+        f'<main class="with-comments">{article}{comments}</main>',
+        f'<article class="post author-x category-comment">{article}{comments}</article>',
+        f'<main><div class="content-sidebar-wrap"><article>{article}</article>{comments}</div></main>',
+        f'<form id="search"><main>{article}</main></form><aside><article>Another page</article></aside>',
+        f'<article>{article}<div class="sharing"><article>Another page</article></div></article>',
+    ]
+    for page in pages:
+        assert main_text.main_text(page) == "Title\nThe first sentence of the article."
+
+
 def test_only_maximal_conversations_remain(spark):
     # Made-up chat turns: 1 is the beginning of 2, 3 is a copy of 2, 4 differs.
     log = {1: ["hi"], 2: ["hi", "hello"], 3: ["hi", "hello"], 4: ["hi", None]}

@@ -39,6 +39,10 @@ SURROUNDING_WORDS = {
     "promo", "recommended", "related", "reply", "replies", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored",
     "subscribe", "toolbar", "topbar", "widget",
 }
+# Labels of parts that hold other people's or other pages' articles.
+FURTHER_WORDS = {"comment", "comments", "disqus", "promo", "recommended", "related", "replies", "reply", "sponsored", "widget"}
+# Such labels tell what else a page has, not what the element is.
+_FEATURE = re.compile(r"\b(?:has|no|with|without)[-_][a-z]+")
 CENTRAL_WORDS = {"article", "body", "content", "entry", "main", "post", "story", "text"}
 ADJACENT, SIBLING = 1.0, 1.0
 
@@ -52,12 +56,27 @@ class Block:
     evidence: float
 
 
-def _standing(name: str, attributes: str, inherited: float) -> float:
-    """Evidence that an element's name and labels give to the text inside; a surrounding part stays one."""
-    words = {w for _, value in _ATTRIBUTES.findall(attributes) for w in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", value).lower())} if attributes else set()
-    if inherited < -5 or name in SURROUNDING or words & SURROUNDING_WORDS or name == "header" and inherited < 3:
-        return -8.0
-    return 4.0 if name in CENTRAL else max(inherited, 2.0) if words & CENTRAL_WORDS else inherited
+def _standing(name: str, attributes: str, inherited: float, nested: bool = False) -> float:
+    """Evidence that an element's name and labels give to the text inside.
+
+    A surrounding part stays one (-9), but a wrapper that only its labels, or a
+    form around the page, make look like one (-8) can still hold the article.
+    ``nested`` tells that the element stands inside an article.
+    """
+    values = [value.strip("\"'") for _, value in _ATTRIBUTES.findall(attributes)] if attributes else []
+    labels = _FEATURE.sub(" ", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", " ".join(values)).lower())
+    if name in CENTRAL:
+        # An article's labels also name its author and topics, so only how they begin tells a comment or a teaser.
+        if inherited < -8 or name == "article" and {re.split(r"[^a-z]", label)[0] for label in labels.split()} & FURTHER_WORDS:
+            return -9.0
+        return inherited if inherited < -5 and nested else 4.0
+    words = set(re.split(r"[^a-z]+", labels))
+    if name not in ("html", "body"):
+        if inherited < -8 or name in SURROUNDING - {"form"} or words & FURTHER_WORDS:
+            return -9.0
+        if inherited < -5 or name == "form" or words & SURROUNDING_WORDS or name == "header" and inherited < 3:
+            return -8.0
+    return max(inherited, 2.0) if words & CENTRAL_WORDS else inherited
 
 
 def blocks_of(html: str) -> list[Block]:
@@ -117,7 +136,8 @@ def blocks_of(html: str) -> list[Block]:
             if name == "body":
                 stack = stack[:1]
                 silent = False
-            stack.append((name, elements, _standing(name, tag[3], stack[-1][2]), silent))
+            nested = name == "article" and any(e[0] == "article" for e in stack)
+            stack.append((name, elements, _standing(name, tag[3], stack[-1][2], nested), silent))
     close_block()
     return blocks
 
