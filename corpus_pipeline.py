@@ -22,12 +22,20 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of every class of copies and near copies, keep the document with the smallest id."""
-    classes = jaccard_join.similar_documents(docs).where("doc_id is not null").checkpoint()
-    others = classes.where("doc_id != class_id").select("doc_id").distinct()
-    repeated = classes.where("doc_id = class_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    single = docs.join(others.unionByName(repeated), "doc_id", "left_anti")
-    return single.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+    """Of every class of copies and near copies, keep the document with the smallest id.
+
+    Rows are told apart by their whole content, as one id may stand on different texts.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64(*docs.columns))
+    classes = jaccard_join.similar_documents(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    classes = classes.select(F.col("doc_id").alias("_row"), "class_id").groupBy("_row", "class_id").count().checkpoint()
+    ids = classes.join(keyed.select("_row", "doc_id").distinct(), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = ids.groupBy("class_id").agg(first.alias("first")).select("first._row")
+    others = classes.join(kept, "_row", "left_anti").select("_row")
+    repeated = classes.where("count > 1").join(kept, "_row", "left_semi").select("_row")
+    single = keyed.join(others.unionByName(repeated), "_row", "left_anti")
+    return single.unionByName(keyed.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])).select(docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

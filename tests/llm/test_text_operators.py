@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import tiktoken
 
+import corpus_pipeline
 from tests.llm.conftest import ODD_TEXTS
 from txnflow.llm import byte_pairs, chat_format, contamination, fingerprints, jaccard_join, main_text, quality, secret_scan, toxicity, url_filter
 
@@ -94,6 +95,14 @@ def test_near_copies_in_a_crowd_all_find_each_other(spark, monkeypatch):
     assert {(r["class_id"], r["n_links"]) for r in found} == {(0, 89)} and len(found) == 90
 
 
+def test_one_text_of_each_class_stays_whatever_its_id(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(100)) for x in "abcd")
+    # One id stands on different texts, and some rows repeat.
+    rows = [(0, a), (1, f"{a} end"), (1, b), (5, c), (5, d), (5, d), (7, c), (None, d), (8, ""), (9, "")]
+    kept = corpus_pipeline.keep_one_of_similar(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect())) == [(0, a), (1, b), (5, c), (5, d), (8, ""), (9, "")]
+
+
 def test_texts_of_one_repeated_word_stay_together_in_a_crowd(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BUCKET", 20)
     df = spark.createDataFrame([(i, "again " * (i + 5)) for i in range(50)], "doc_id long, text string")
