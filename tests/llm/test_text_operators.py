@@ -54,6 +54,7 @@ def test_hit_spans_point_into_the_original_text():
 def test_secrets_and_their_redaction(spark, odd_documents, no_documents):
     # Made-up credentials.
     texts = ["token=token=abcdefg secret=ab", "👍 PASSWORD = 'a.b-c+/=='", "AKIA" + "Z9" * 8, "deadbeef" * 3, "Zx8Qp2Lk9Vt4Rw7Yb3Nc6Md1", "some-long-identifier-name-2"]
+    texts += ["QzXvKpWjRtLmBnHgYcFd", "some-long-identifier-name", "=" * 40]
     rng = random.Random(1)
     drawn = [("".join(rng.choices(secret_scan.ALPHABET[:62], k=24)), True) for _ in range(200)]
     plain = [(f"plain-identifier-{w}-name-{i}", False) for w in ("long", "some", "other") for i in range(100)]
@@ -67,6 +68,7 @@ def test_secrets_and_their_redaction(spark, odd_documents, no_documents):
     assert found[1] == [("assign", "PASSWORD = 'a.b-c+/==")]
     assert found[2] == [("access", texts[2])] and found[3] == [("hex", texts[3])]
     assert found[4] == [("random", texts[4])] and found[5] == []
+    assert found[6] == [("random", texts[6])] and found[7] == found[8] == []
     assert secret_scan.redact(df).where("i = 0").collect()[0]["text"] == "[SECRET] secret=ab"
     odd = {r["text"]: [tuple(s) for s in r["score"]] for r in secret_scan.find_secrets(odd_documents, ratios, out="score").collect()}
     assert {t: s for t, s in odd.items() if s} == {"a" * 5000: [("hex", 0, 5000)]}
