@@ -18,8 +18,8 @@ from txnflow.plans import pipelines
 from txnflow.session import new_work_dir
 from txnflow.sources import csv_lines, parquet
 from txnflow.sources.parquet import read_table, table_path
-from txnflow.sources.topics import Topic, stream_topic
-from txnflow.streaming import ingest, stateful
+from txnflow.sources.topics import Topic, stored_topic, stream_topic
+from txnflow.streaming import cube, ingest, stateful
 
 # Processing date stamped on clean rows by the reports below, so their
 # output is repeatable; pipelines take the run date as a parameter.
@@ -334,14 +334,14 @@ def end_to_end_metrics(spark, tables_dir):
 
 # Streaming ---------------------------------------------------------------------
 
-def _messages_topic(tables_dir: str) -> Topic:
-    return Topic("txn-clean", folder=tables_dir, file_filter="txn_messages.parquet")
+def _messages_topic(spark: SparkSession, tables_dir: str) -> Topic:
+    return stored_topic(spark, "txn-clean", table_path(tables_dir, "txn_messages"))
 
 
 def _ingest(spark, tables_dir, on_conflict="upsert"):
     paths = ingest.IngestPaths.under(new_work_dir(spark, "ingest"))
     table = ingest.run_ingest_to_end(
-        spark, _messages_topic(tables_dir), paths, starting_offsets="earliest",
+        spark, _messages_topic(spark, tables_dir), paths, starting_offsets="earliest",
         on_conflict=on_conflict, initial=_serving(spark, tables_dir),
     )
     return table, paths
@@ -362,7 +362,7 @@ def ingest_stream_append(spark, tables_dir):
     paths = ingest.IngestPaths.under(new_work_dir(spark, "ingest"))
     try:
         ingest.run_ingest_to_end(
-            spark, _messages_topic(tables_dir), paths, starting_offsets="earliest", on_conflict="error", initial=_serving(spark, tables_dir)
+            spark, _messages_topic(spark, tables_dir), paths, starting_offsets="earliest", on_conflict="error", initial=_serving(spark, tables_dir)
         )
     except StreamingQueryException as stopped:
         if ingest.KeyViolation.__name__ not in str(stopped):
@@ -372,7 +372,7 @@ def ingest_stream_append(spark, tables_dir):
 
 def _run_upserting(spark, tables_dir, build, keys, name):
     work = new_work_dir(spark, name)
-    records = stream_topic(spark, _messages_topic(tables_dir), f"{work}/checkpoint", "earliest")
+    records = stream_topic(spark, _messages_topic(spark, tables_dir), f"{work}/checkpoint", "earliest")
     query, table = stateful.start_upserting(spark, build(records), keys, f"{work}/table", f"{work}/checkpoint")
     try:
         query.processAllAvailable()
@@ -402,17 +402,24 @@ def stream_late_purchases(spark, tables_dir):
     return _run_upserting(spark, tables_dir, stateful.late_purchases, ["publish_day"], "late")
 
 
+def stream_dashboard_cube(spark, tables_dir):
+    query, table = cube.start_cube(spark, _messages_topic(spark, tables_dir), new_work_dir(spark, "cube"), _serving(spark, tables_dir))
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return cube.current_figures(table.read())
+
+
 def stream_archive_to_folder(spark, tables_dir):
     work = new_work_dir(spark, "archive")
-    records = stream_topic(spark, _messages_topic(tables_dir), f"{work}/checkpoint", "earliest")
+    records = stream_topic(spark, _messages_topic(spark, tables_dir), f"{work}/checkpoint", "earliest")
     query = stateful.start_archive(records, f"{work}/archive", f"{work}/checkpoint")
     try:
         query.processAllAvailable()
     finally:
         query.stop()
-    archived = spark.read.parquet(f"{work}/archive")
-    return archived.select("partition", "offset", "timestamp", *messages.DECODED_FIELDS[:-1],
-                           archived["processing_date"].cast("date").alias("processing_date"))
+    return spark.read.schema(stateful.archive_rows(_messages(spark, tables_dir)).schema).parquet(f"{work}/archive")
 
 
 # Models ------------------------------------------------------------------------

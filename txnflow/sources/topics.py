@@ -45,6 +45,17 @@ class Topic:
         return self.folder is None
 
 
+def stored_topic(spark: SparkSession, name: str, path: str) -> Topic:
+    """The folder topic whose records are the table at ``path``, a folder of part files or a single file.
+
+    Spark streams folders only, so a single file is read from its folder by its name.
+    """
+    if fs.is_folder(spark, path):
+        return Topic(name, folder=path)
+    folder, file_name = path.rsplit("/", 1)
+    return Topic(name, folder=folder, file_filter=file_name)
+
+
 def _folder_reader(spark: SparkSession, topic: Topic, stream: bool):
     reader = (spark.readStream if stream else spark.read).schema(MESSAGE_SCHEMA)
     if topic.file_filter:
