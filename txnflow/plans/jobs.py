@@ -322,6 +322,19 @@ def publish_in_chunks(spark, tables_dir):
     return pipelines.read_outbox(spark, f"{work}/outbox")
 
 
+def drops_to_serving(spark, tables_dir):
+    work = new_work_dir(spark, "drops-to-serving")
+    topic = Topic("txn-clean", folder=f"{work}/topic")
+    return pipelines.drops_to_serving(spark, table_path(tables_dir, "txn_raw"), f"{work}/clean", topic, f"{work}/ingest", REPORT_RUN_DATE)
+
+
+def purchase_change_feed(spark, tables_dir):
+    work = new_work_dir(spark, "change-feed")
+    topic = Topic("txn-changes", folder=f"{work}/topic")
+    clean = _clean(spark, tables_dir, keep=("source_file", "line_no"))
+    return pipelines.publish_changes(spark, clean, f"{work}/feed", topic, f"{work}/outbox")
+
+
 def end_to_end_metrics(spark, tables_dir):
     work = new_work_dir(spark, "end-to-end")
     clean = pipelines.daily_refresh(spark, table_path(tables_dir, "txn_raw"), f"{work}/clean", REPORT_RUN_DATE)

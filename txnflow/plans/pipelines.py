@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow.functions.json_codec import encode_json
 from txnflow.functions.parsing import message_key
 from txnflow.operators import metrics
+from txnflow.operators.changes import DELIVERY_ORDER, purchase_changes
 from txnflow.operators.chunking import CHUNK_SIZE, assign_chunks, chunk_sizes
 from txnflow.operators.cleaning import clean_transactions, preview_rows
 from txnflow.operators.quality import drop_date as drop_date_of
+from txnflow.schemas import CLEAN_COLUMNS
 from txnflow.sources.csv_files import csv_scan_text
 from txnflow.sources import fs
 from txnflow.sources.parquet import replace_table
 from txnflow.sources.topics import Topic, publish, write_folder_records
+from txnflow.streaming import ingest
 
 
 def read_raw(spark: SparkSession, input_path: str, input_format: str = "parquet") -> DataFrame:
@@ -102,13 +107,13 @@ def read_drop_slices(spark: SparkSession, output_path: str) -> DataFrame:
     return table.withColumn("drop_date", F.col("drop_date").cast("date"))
 
 
-def encode_messages(clean: DataFrame, size: int = CHUNK_SIZE, order_by=None) -> DataFrame:
+def encode_messages(clean: DataFrame, size: int = CHUNK_SIZE, order_by=None, fields: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
     """Clean rows as numbered chunks of keyed JSON messages: ``chunk_id``, ``key``, ``value``."""
     chunked = assign_chunks(clean, size, order_by)
     return chunked.select(
         "chunk_id",
         message_key(F.col("Customer_ID"), F.col("Date")).alias("key"),
-        encode_json().alias("value"),
+        encode_json(*fields).alias("value"),
         "_row_id",
     )
 
@@ -120,6 +125,8 @@ def publish_in_chunks(
     size: int = CHUNK_SIZE,
     sequential: bool = False,
     order_by=None,
+    keep_key_order: bool = False,
+    fields: Sequence[str] = CLEAN_COLUMNS,
 ) -> DataFrame:
     """Publish the clean table as keyed JSON messages in numbered chunks; returns rows per chunk.
 
@@ -128,12 +135,18 @@ def publish_in_chunks(
     run. By default the whole outbox is published in one parallel write;
     ``sequential=True`` sends chunk after chunk in chunk order instead, each
     chunk a separate write reading only its row groups of the outbox.
+
+    With ``keep_key_order`` the parallel write sends the messages of each key
+    in their numbered order, so the last one by ``order_by`` also arrives
+    last. Kafka keeps that order within a key as long as its producer is
+    idempotent, which is its default.
     """
     spark = clean.sparkSession
-    encode_messages(clean, size, order_by).sortWithinPartitions("_row_id").write.mode("overwrite").parquet(outbox)
+    encode_messages(clean, size, order_by, fields).sortWithinPartitions("_row_id").write.mode("overwrite").parquet(outbox)
     staged = spark.read.parquet(outbox)
     if not sequential:
-        _send(staged, topic)
+        # One task sends all messages of a key, one after the other.
+        _send(staged.repartition("key").sortWithinPartitions("_row_id") if keep_key_order else staged, topic)
     else:
         chunks = staged.agg(F.max("chunk_id")).collect()[0][0] or 0
         for chunk in range(1, chunks + 1):
@@ -143,6 +156,41 @@ def publish_in_chunks(
     return spark.read.parquet(chunk_report_path(outbox))
 
 
+def drops_to_serving(
+    spark: SparkSession, input_path: str, output_path: str, topic: Topic, root: str, run_date=None, input_format: str = "parquet"
+) -> DataFrame:
+    """Raw drops to the serving table through the topic; per customer and day the last delivered purchase stands.
+
+    Replaces the clean table at ``output_path``, publishes its rows in
+    delivery order and loads the topic into the serving table below ``root``,
+    where the rejects, the checkpoint and the outbox are kept too. A run that
+    stopped anywhere can be started again: what was sent or loaded before is
+    then sent again in the same order and replaced by equal rows.
+    """
+    raw = read_raw(spark, input_path, input_format)
+    clean = clean_transactions(raw, run_date, keep=("source_file", "line_no"))
+    replace_table(clean.select(*CLEAN_COLUMNS), output_path)
+    publish_in_chunks(clean, topic, f"{root}/outbox", order_by=DELIVERY_ORDER, keep_key_order=True)
+    return ingest.run_ingest_to_end(spark, topic, ingest.IngestPaths.under(root), starting_offsets="earliest").read()
+
+
+def publish_changes(spark: SparkSession, clean_with_source: DataFrame, feed_path: str, topic: Topic, outbox: str) -> DataFrame:
+    """Write the change feed of the drops as a table and send it to the topic; returns the table.
+
+    Each entry is a message of the usual nine fields, its drop date standing
+    for the processing date, and ``change``. A key's entries are sent in drop
+    order, so loading the topic by key gives the purchases as last known.
+    """
+    replace_table(purchase_changes(clean_with_source), feed_path)
+    feed = spark.read.parquet(feed_path)
+    names = {c.lower(): c for c in CLEAN_COLUMNS}
+    entries = feed.withColumnsRenamed({**names, "drop_date": "processing_date"})
+    publish_in_chunks(
+        entries, topic, outbox, order_by=("processing_date", "Customer_ID", "Date"), keep_key_order=True, fields=(*CLEAN_COLUMNS, "change")
+    )
+    return feed
+
+
 def chunk_report_path(outbox: str) -> str:
     """Where publishing leaves the number of rows of each chunk."""
     return f"{outbox.rstrip('/')}-chunks"
