@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from txnflow.operators import analytics, approx, chunking, cleaning, customers, keys, messages, metrics, models, quality
+from txnflow.operators import (
+    affinity, analytics, approx, chunking, cleaning, customers, keys, messages, metrics, models, privacy, quality, repair,
+)
 from txnflow.plans import pipelines
 from txnflow.session import new_work_dir
 from txnflow.sources import csv_lines, parquet
@@ -58,6 +60,10 @@ def clean_rejects(spark, tables_dir):
     return spark.read.parquet(quarantine)
 
 
+def repair_rejects(spark, tables_dir):
+    return repair.repair_rejects(_raw(spark, tables_dir), REPORT_RUN_DATE)
+
+
 def clean_category_share(spark, tables_dir):
     return metrics.clean_category_share(_clean(spark, tables_dir))
 
@@ -204,6 +210,10 @@ def approx_top_merchants(spark, tables_dir):
     return approx.approx_top_merchants(_serving(spark, tables_dir))
 
 
+def merchant_affinity(spark, tables_dir):
+    return affinity.merchant_affinity(_clean(spark, tables_dir))
+
+
 def customer_concentration(spark, tables_dir):
     return analytics.customer_concentration(_serving(spark, tables_dir))
 
@@ -315,6 +325,11 @@ def serving_snapshot_export(spark, tables_dir):
     return spark.read.schema(written.schema).parquet(target).select(*written.columns)
 
 
+def pseudonymised_export(spark, tables_dir, secret="example-secret", k=5):
+    target = new_work_dir(spark, "pseudonymised")
+    return parquet.snapshot_export(privacy.pseudonymised(_serving(spark, tables_dir), secret, k), target)
+
+
 def publish_in_chunks(spark, tables_dir):
     work = new_work_dir(spark, "publish")
     topic = Topic("txn-clean", folder=f"{work}/topic")
