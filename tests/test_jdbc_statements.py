@@ -1,14 +1,98 @@
-from txnflow.sources.jdbc import create_table_sql, merge_sql
+"""Statements and connector options, as far as they can be tested without a database or a broker."""
+
+import datetime as dt
+
+import duckdb
+import pytest
+
+from txnflow.schemas import MESSAGE_SCHEMA, SERVING_COLUMNS
+from txnflow.sources import jdbc
+from txnflow.sources.topics import Topic, publish, read_topic, stream_topic
+from txnflow.streaming import ingest
 
 
 def test_create_table_has_composite_key():
-    sql = create_table_sql("transactions_stream")
+    sql = jdbc.create_table_sql("transactions_stream")
     assert sql.startswith("CREATE TABLE IF NOT EXISTS transactions_stream")
     assert "PRIMARY KEY (customer_id, date)" in sql
     assert "transaction_amount DOUBLE PRECISION" in sql
 
 
-def test_merge_replaces_every_non_key_column():
-    sql = merge_sql("serving", "serving_stage")
-    assert "ON CONFLICT (customer_id, date) DO UPDATE SET" in sql
-    assert "fullname = EXCLUDED.fullname" in sql and "customer_id = EXCLUDED" not in sql
+def test_merge_keeps_the_row_of_the_latest_record():
+    """The statements are plain enough for an in-process engine that shares PostgreSQL's upsert."""
+    con = duckdb.connect()
+    con.execute(jdbc.create_table_sql("serving"))
+    con.execute(jdbc.create_table_sql("stage"))
+    con.execute("INSERT INTO serving (customer_id, date, category) VALUES (1, '2024-01-01', 'seed'), (2, '2024-01-01', 'seed')")
+
+    def merge(*rows):
+        con.execute("DELETE FROM stage")
+        con.executemany("INSERT INTO stage (customer_id, date, category, record_offset, record_partition) VALUES (?, '2024-01-01', ?, ?, ?)", rows)
+        con.execute(jdbc.merge_sql("serving", "stage"))
+        return con.execute("SELECT customer_id, category FROM serving ORDER BY 1").fetchall()
+
+    assert merge((1, "a", 5, 0), (3, "b", 5, 1)) == [(1, "a"), (2, "seed"), (3, "b")]
+    assert merge((1, "old", 4, 9), (3, "c", 5, 2)) == [(1, "a"), (2, "seed"), (3, "c")]
+    assert merge((1, None, 6, 0)) == [(1, None), (2, "seed"), (3, "c")]
+
+
+class Recorder:
+    """Stands for a reader or writer and notes the calls made on it."""
+
+    def __init__(self):
+        self.calls = []
+
+    def __getattr__(self, name):
+        if name in ("read", "readStream", "write"):
+            self.calls.append((name,))
+            return self
+
+        def call(*args, **options):
+            self.calls.append((name, *args, *sorted(options.items())))
+            return self
+
+        return call
+
+
+def test_kafka_gets_the_callers_options():
+    topic = Topic("txn-clean", kafka_options={"kafka.bootstrap.servers": "broker:9092"}, min_partitions=12)
+    settings = ("options", ("kafka.bootstrap.servers", "broker:9092"))
+    stream = Recorder()
+    stream_topic(stream, topic, "unused", "earliest")
+    assert stream.calls == [
+        ("readStream",), ("format", "kafka"), settings, ("option", "minPartitions", 12), ("option", "subscribe", "txn-clean"),
+        ("option", "startingOffsets", "earliest"), ("load",),
+    ]
+    batch = Recorder()
+    read_topic(batch, topic)
+    assert batch.calls[:3] == [("read",), ("format", "kafka"), settings] and ("option", "subscribe", "txn-clean") in batch.calls
+
+
+def test_kafka_sink_gets_key_and_value(spark):
+    sent = Recorder()
+    sent.select = lambda *columns: sent.calls.append(len(columns)) or sent
+    publish(sent, Topic("txn-clean", kafka_options={"a": "b"}))
+    assert sent.calls == [2, ("write",), ("format", "kafka"), ("options", ("a", "b")), ("option", "topic", "txn-clean"), ("save",)]
+
+
+def test_snapshot_is_read_in_ranges():
+    source = Recorder()
+    jdbc.jdbc_snapshot(source, jdbc.JdbcTable("jdbc:x", "landing", {"user": "u"}), "customer_id", 0, 100, 8)
+    assert source.calls == [("read",), ("jdbc", "jdbc:x", "landing", ("column", "customer_id"), ("lowerBound", 0), ("numPartitions", 8), ("properties", {"user": "u"}), ("upperBound", 100))]
+
+
+@pytest.mark.parametrize("on_conflict", ["upsert", "error"])
+def test_database_batches_leave_out_what_cannot_be_stored(spark, scratch, monkeypatch, on_conflict):
+    # Made-up payloads for the test.
+    values = ['{"Customer_ID":1,"Date":"2024-01-01","Category":"a"}', '{"Customer_ID":1,"Date":"2024-01-01","Category":"b"}',
+              r'{"Customer_ID":2,"Date":"2024-01-01","Category":"x\u0000y"}', "{"]
+    records = spark.createDataFrame([(b"k", v.encode(), "t", 3, i, dt.datetime(2024, 1, 1), 0) for i, v in enumerate(values)], MESSAGE_SCHEMA)
+    written = []
+    monkeypatch.setattr(jdbc, "jdbc_upsert", lambda rows, target, staging: written.append((rows.collect(), staging)))
+    monkeypatch.setattr(jdbc, "jdbc_append", lambda rows, target: written.append((rows.collect(), None)))
+    ingest.make_jdbc_batch_writer(jdbc.JdbcTable("jdbc:x", "serving"), f"{scratch}/rejects", on_conflict=on_conflict)(records, 0)
+    (rows, staging), = written
+    assert set(rows[0].asDict()) == {*SERVING_COLUMNS, "record_offset", "record_partition"}
+    assert sorted((r["category"], r["record_offset"]) for r in rows) == ([("b", 1)] if on_conflict == "upsert" else [("a", 0), ("b", 1)])
+    assert staging == ("serving_stage" if on_conflict == "upsert" else None)
+    assert {(r["offset"], r["status"]) for r in ingest.read_rejects(spark, f"{scratch}/rejects").collect()} == {(2, "nul_in_text"), (3, "corrupt")}

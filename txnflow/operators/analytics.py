@@ -276,26 +276,36 @@ def amount_outliers(df: DataFrame, threshold: float = 3.0) -> DataFrame:
     )
 
 
+def _value_range(amount):
+    """A whole number that never falls as the amount grows: 64 ranges for every doubling of its size."""
+    steps = F.signum(amount) * F.floor(F.log2(F.abs(amount) + 1) * 64)
+    return F.when(F.isnan(amount), 1e9).when(F.abs(amount) == float("inf"), F.signum(amount) * 1e8).otherwise(steps).cast("int")
+
+
 def exact_amount_percentiles(df: DataFrame, probabilities=(0.5, 0.9, 0.99)) -> DataFrame:
     """Nearest-rank percentiles of amounts per category: smallest x with ceil(p*n) amounts <= x.
 
-    Amounts are first counted per (category, amount), so the ordered window
-    runs over distinct values rather than over every purchase.
+    Amounts are counted per value and per range of values. The few ranges tell
+    where each rank lies, and only the values of that range are put in order,
+    so no task sorts a whole category.
     """
     kept = df.where(F.col("category").isNotNull() & _amount().isNotNull())
     freq = kept.groupBy("category", "transaction_amount").agg(F.count(F.lit(1)).alias("_cnt"))
-    w = Window.partitionBy("category").orderBy("transaction_amount").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    cum = freq.withColumn("_cum", F.sum("_cnt").over(w)).withColumn(
-        "_n", F.sum("_cnt").over(Window.partitionBy("category"))
-    )
+    freq = freq.withColumn("_range", _value_range(_amount()))
+    ranges = freq.groupBy("category", "_range").agg(F.sum("_cnt").alias("_in_range"))
+    whole = Window.partitionBy("category")
+    ranges = ranges.withColumn("_upto", F.sum("_in_range").over(whole.orderBy("_range"))).withColumn("n", F.sum("_in_range").over(whole))
     names = [f"p{round(p * 100)}" for p in probabilities]
-    aggs = [
-        F.min(F.when(F.col("_cum") >= F.ceil(F.col("_n") * F.lit(p).cast("decimal(12,6)")), F.col("transaction_amount"))).alias(name)
+    ranks = F.array(*[
+        F.struct(F.lit(name).alias("name"), F.ceil(F.col("n") * F.lit(p).cast("decimal(12,6)")).alias("rank"))
         for p, name in zip(probabilities, names)
-    ]
-    return cum.groupBy("category").agg(F.max("_n").alias("n"), *aggs)
+    ])
+    sought = ranges.withColumn("_r", F.explode(ranks)).withColumn("_rest", F.col("_r.rank") - F.col("_upto") + F.col("_in_range"))
+    sought = sought.where((F.col("_rest") > 0) & (F.col("_rest") <= F.col("_in_range"))).select("category", "_range", "n", "_r.name", "_rest")
+    upto = F.sum("_cnt").over(Window.partitionBy("category", "_range", "name").orderBy("transaction_amount"))
+    found = freq.join(sought, ["category", "_range"]).withColumn("_cum", upto).where(F.col("_cum") >= F.col("_rest"))
+    aggs = [F.min(F.when(F.col("name") == name, _amount())).alias(name) for name in names]
+    return found.groupBy("category").agg(F.max("n").alias("n"), *aggs)
 
 
 def customer_concentration(df: DataFrame, top_fraction: float = 0.1) -> DataFrame:

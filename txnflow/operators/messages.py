@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.functions.json_codec import utf8_text, with_decoded_payload
+from txnflow.functions.parsing import cast_to_string
 from txnflow.schemas import CLEAN_COLUMNS
 
 DECODED_FIELDS = tuple(c.lower() for c in CLEAN_COLUMNS)
@@ -31,7 +32,7 @@ def decode_messages(records: DataFrame, keep: tuple[str, ...] = ("partition", "o
     ``status = 'ok'`` does not push the JSON parsing into a second,
     pre-filter evaluation.
     """
-    with_text = records.select(*keep, F.col("value").cast("string").alias("_value_text"))
+    with_text = records.select(*keep, cast_to_string(F.col("value")).alias("_value_text"))
     decoded = with_decoded_payload(with_text, "_value_text", list(keep))
     status = (
         F.when(~F.col("_object"), "corrupt")

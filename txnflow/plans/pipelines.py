@@ -6,15 +6,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from txnflow.functions.json_codec import encode_json
-from txnflow.functions.parsing import message_key
+from txnflow.functions.parsing import coerce_date, message_key
 from txnflow.operators import metrics
 from txnflow.operators.changes import DELIVERY_ORDER, purchase_changes
 from txnflow.operators.chunking import CHUNK_SIZE, assign_chunks, chunk_sizes
 from txnflow.operators.cleaning import clean_transactions, preview_rows
+from txnflow.operators.filters import slice_rows
 from txnflow.operators.quality import drop_date as drop_date_of
-from txnflow.schemas import CLEAN_COLUMNS
+from txnflow.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA
 from txnflow.sources.csv_files import csv_scan_text
 from txnflow.sources import fs
 from txnflow.sources.parquet import replace_table
@@ -103,8 +105,10 @@ def backfill_drop_slices(spark: SparkSession, input_path: str, output_path: str,
 
 
 def read_drop_slices(spark: SparkSession, output_path: str) -> DataFrame:
-    table = spark.read.option("basePath", output_path).parquet(output_path)
-    return table.withColumn("drop_date", F.col("drop_date").cast("date"))
+    """The slices of all drop dates, with ``drop_date``; no rows if there are none."""
+    schema = StructType([*CLEAN_SCHEMA, StructField("drop_date", StringType())])
+    table = spark.read.schema(schema).option("basePath", output_path).parquet(output_path)
+    return table.withColumn("drop_date", coerce_date(F.col("drop_date")))
 
 
 def encode_messages(clean: DataFrame, size: int = CHUNK_SIZE, order_by=None, fields: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
@@ -150,7 +154,7 @@ def publish_in_chunks(
     else:
         chunks = staged.agg(F.max("chunk_id")).collect()[0][0] or 0
         for chunk in range(1, chunks + 1):
-            _send(staged.where(F.col("chunk_id") == chunk), topic)
+            _send(slice_rows(staged, (chunk - 1) * size, size), topic)
     sizes = chunk_sizes(staged)
     sizes.write.mode("overwrite").parquet(chunk_report_path(outbox))
     return spark.read.parquet(chunk_report_path(outbox))

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnflow.functions.money import MONEY_SCALE
 from txnflow.operators.keys import latest_per_key
+from txnflow.operators.messages import flatten_struct
 from txnflow.schemas import SERVING_COLUMNS, TXN_KEY
 from txnflow.sources.keyed_table import KeyedTable
 from txnflow.sources.topics import Topic, stream_topic
@@ -93,7 +94,7 @@ def make_batch_writer(spark: SparkSession, paths: ingest.IngestPaths, cube_path:
             changes = winners.join(served, list(TXN_KEY), "left").where(newer).persist()
             try:
                 serving.write_changes(changes.select(*stored), batch_id)
-                replaced = changes.where(F.col("_old").isNotNull()).select("_old.*")
+                replaced = flatten_struct(changes.where(F.col("_old").isNotNull()), "_old")
                 steps = _contributions(changes.select(*SERVING_COLUMNS), F.lit(1)).unionByName(_contributions(replaced, F.lit(-1)))
                 before = cube.lookup(steps, before=batch_id)
                 cube.write_changes(_added_up(before.unionByName(steps)).withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
