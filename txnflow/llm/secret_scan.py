@@ -26,7 +26,8 @@ TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[+/_=-]*[A-Za-z0-9])[A-Za-z0-9+/_=-]{20,}"
 WORD = r"(?<![A-Za-z0-9+/_=-])[A-Za-z][A-Za-z0-9_-]{7,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 CLASSES = len(ALPHABET) + 1
-RATIO = 2.0
+UNSEEN = 0.02
+RATIO = 1.3
 SAMPLE_TEXTS = 20_000
 REPLACEMENT = "[SECRET]"
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -55,22 +56,43 @@ def _matches(text: Column, kind: str, pattern: str, group: int, least: int) -> C
     return F.when(F.regexp_like(text, F.lit(_HINTS.get(kind, pattern))), found).otherwise(F.array().cast(_SPANS))
 
 
+def _long_values(text: Column, pattern: str, group: int, least: int) -> Column:
+    return F.filter(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), lambda value: F.length(value) >= least)
+
+
+def _random_strings(text: Column) -> Column:
+    """Strings as drawn at random, in the alphabets that keys are written in: the text's digest decides the characters."""
+    digest = F.regexp_replace(F.base64(F.unhex(F.sha2(text, 256))), "=", "")
+    return F.array(digest, F.translate(digest, "+/", "xY"), F.upper(digest), F.lower(digest), F.sha1(text))
+
+
+def _identifier(word: Column, other: Column) -> Column:
+    """An identifier as made of two words, in one of the usual ways of writing."""
+    ways = (
+        word, F.upper(word), F.concat(word, F.lit("_"), other), F.concat(word, F.lit("-"), other), F.concat(word, F.lit("/"), other),
+        F.concat(word, F.initcap(other)), F.concat(F.initcap(word), F.initcap(other)), F.upper(F.concat(word, F.lit("_"), other)),
+    )
+    return F.get(F.array(*ways), F.pmod(F.hash(word), F.lit(len(ways))))
+
+
 def labelled_tokens(documents: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> DataFrame:
-    """Sample tokens, ``is_random`` true for values of known credentials and false for ordinary words.
+    """Sample tokens, ``is_random`` true for random strings and values of known credentials, false for identifiers.
 
-    They come from an even share of the documents, about ``sample_texts`` at most.
+    Identifiers are made of the words of the documents. The samples come from
+    an even share of all documents, about ``sample_texts`` at most.
     """
     share = sample_texts / max(sample_texts, documents.count())
     texts = documents.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
     plain = F.col("text")
-    samples = []
+    found = [_random_strings(F.col("text"))]
     for pattern, group, least in KINDS.values():
-        values = F.regexp_extract_all("text", F.lit(pattern), F.lit(group))
-        samples.append(F.transform(F.filter(values, lambda v, n=least: F.length(v) >= n), lambda v: F.struct(v.alias("token"), F.lit(True).alias("is_random"))))
+        found.append(_long_values(F.col("text"), pattern, group, least))
         plain = F.regexp_replace(plain, pattern, " ") if group else plain
     words = F.filter(F.regexp_extract_all(plain, F.lit(WORD), F.lit(0)), lambda w: ~F.regexp_like(w, F.lit(f"{KINDS['access'][0]}|{_HINTS['hex']}")))
-    samples.append(F.transform(words, lambda w: F.struct(w.alias("token"), F.lit(False).alias("is_random"))))
-    return texts.select(F.explode(F.concat(*samples)).alias("s")).select("s.*")
+    samples = texts.select(F.concat(*found).alias("found"), words.alias("words"))
+    neighbours = F.explode(F.arrays_zip(F.col("words").alias("word"), F.slice("words", 2, F.size("words")).alias("other"))).alias("w")
+    ordinary = samples.select(neighbours).select(_identifier(F.col("w.word"), F.coalesce("w.other", "w.word")).alias("token"), F.lit(False).alias("is_random"))
+    return samples.select(F.explode("found").alias("token"), F.lit(True).alias("is_random")).unionByName(ordinary)
 
 
 def _class_at(token: Column, position: Column) -> Column:
@@ -80,17 +102,21 @@ def _class_at(token: Column, position: Column) -> Column:
 def fit_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio (random over ordinary) of each character given the one before it.
 
-    Every pair starts with one observation in both models, so without samples all ratios are 0.
+    In both models the share ``UNSEEN`` of what follows a character is spread
+    evenly over all characters, so unseen pairs weigh the same however many
+    samples there are. Without samples all ratios are 0.
     """
     at = samples.select("token", "is_random", F.explode(F.sequence(F.lit(2), F.greatest(F.length("token"), F.lit(2)))).alias("i")).where("length(token) > 1")
     pairs = at.groupBy(_class_at(F.col("token"), F.col("i") - 1).alias("a"), _class_at(F.col("token"), F.col("i")).alias("b"), "is_random")
-    counts = {True: [1.0] * CLASSES**2, False: [1.0] * CLASSES**2}
+    counts = {True: [1 / CLASSES] * CLASSES**2, False: [1 / CLASSES] * CLASSES**2}
     for a, b, is_random, n in pairs.count().collect():  # one row per pair of characters at most
         counts[is_random][a * CLASSES + b] += n
     after = {k: [sum(v[a * CLASSES : (a + 1) * CLASSES]) for a in range(CLASSES)] for k, v in counts.items()}
-    return [
-        log(counts[True][i] / after[True][i // CLASSES]) - log(counts[False][i] / after[False][i // CLASSES]) for i in range(CLASSES**2)
-    ]
+
+    def likelihood(kind: bool, i: int) -> float:
+        return (1 - UNSEEN) * counts[kind][i] / after[kind][i // CLASSES] + UNSEEN / CLASSES
+
+    return [log(likelihood(True, i)) - log(likelihood(False, i)) for i in range(CLASSES**2)]
 
 
 def randomness(token: Column, ratios: list[float]) -> Column:
