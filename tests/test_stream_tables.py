@@ -10,13 +10,13 @@ import pytest
 from txnflow.plans import jobs
 from txnflow.schemas import MESSAGE_SCHEMA, SERVING_SCHEMA
 from txnflow.sources.keyed_table import KeyedTable
-from txnflow.sources.topics import Topic
-from txnflow.streaming import cube, ingest
+from txnflow.sources.topics import Topic, stream_topic
+from txnflow.streaming import cube, ingest, sessions
 
 STREAM_JOBS = (
     "ingest_stream_upsert", "ingest_rejects", "ingest_stream_append", "stream_dedup_replays", "stream_turnover_by_day",
     "stream_hourly_message_counts", "stream_customer_running_totals", "stream_late_purchases", "stream_archive_to_folder",
-    "stream_dashboard_cube",
+    "stream_dashboard_cube", "stream_shopping_sessions", "stream_refund_matching",
 )
 
 
@@ -89,3 +89,47 @@ def test_keyed_table_looks_up_keys_and_earlier_content(spark, scratch, buckets):
     table.compact()
     assert set(map(tuple, table.read().collect())) == {("a", 4), (None, 2), ("b", 3), ("c", 5)}
     assert set(map(tuple, table.read(before=1).collect())) == {("a", 1), (None, 2), ("b", 3)}
+
+
+def _run_steps(spark, scratch, steps, start):
+    """Append each step's records to a topic and run the query again on the same checkpoint; gives the table after each."""
+    topic = Topic("t", folder=f"{scratch}/topic")
+    for step in steps:
+        records = [(b"k", v.encode(), "t", 0, o, dt.datetime(2023, 1, 1, 0, 0, s), 0) for o, s, v in step]
+        spark.createDataFrame(records, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(topic.folder)
+        query, table = start(stream_topic(spark, topic, f"{scratch}/run/checkpoint", "earliest"), f"{scratch}/run")
+        query.processAllAvailable()
+        query.stop()
+        yield table.read()
+
+
+def _purchase(day, amount="1", merchant="Shop", customer=1):
+    # A made-up payload for the test.
+    return f'{{"Customer_ID":{customer},"Date":"{day}","Transaction_Amount":{amount},"Merchant_Name":"{merchant}"}}'
+
+
+def test_late_purchases_extend_and_join_sessions(spark, scratch):
+    steps = [
+        [(0, 0, _purchase("2023-01-10", "0.1")), (1, 0, _purchase("2023-01-24", "0.2")), (2, 0, _purchase("2023-02-20", "null")), (3, 0, _purchase("2023-01-10", "0.1"))],
+        [(4, 0, _purchase("2023-01-17", "0.4")), (5, 0, _purchase("2023-01-24", "0.2"))],  # joins two sessions; one copy
+        [(6, 0, _purchase("2023-01-03", "NaN")), (7, 0, _purchase("2023-02-28"))],  # a new start; eight days are too many
+    ]
+    tables = _run_steps(spark, scratch, steps, lambda records, root: sessions.start_sessions(spark, records, root, f"{root}/checkpoint", buckets=3))
+    found = [sorted(tuple(str(v) for v in r[1:]) for r in sessions.current_sessions(t).collect()) for t in tables]
+    february = ("2023-02-20", "2023-02-20", "1", "None")
+    assert found == [
+        [("2023-01-10", "2023-01-10", "1", "0.1"), ("2023-01-24", "2023-01-24", "1", "0.2"), february],
+        [("2023-01-10", "2023-01-24", "3", "0.7"), february],
+        [("2023-01-03", "2023-01-24", "4", "nan"), february, ("2023-02-28", "2023-02-28", "1", "1.0")],
+    ]
+
+
+def test_refunds_find_purchases_that_arrive_later(spark, scratch):
+    steps = [
+        [(10, 5, _purchase("2023-03-01", "-5")), (11, 5, _purchase("2023-03-01", "-5", "Other")), (12, 5, _purchase("2023-02-01", "9"))],
+        [(13, 5, _purchase("2023-02-20", "6")), (14, 5, _purchase("2023-02-20", "5")), (15, 5, _purchase("2023-02-28", "4")), (16, 5, _purchase("2023-03-02", "5"))],
+        [(1, 1, _purchase("2023-03-01", "-5")), (2, 1, _purchase("2023-02-20", "5"))],  # copies that were published first
+    ]
+    tables = _run_steps(spark, scratch, steps, lambda records, root: sessions.start_refund_matching(spark, records, root, f"{root}/checkpoint", buckets=3))
+    found = [{r["offset"]: (r["purchase_offset"], r["purchase_amount"]) for r in sessions.current_matches(t).collect()} for t in tables]
+    assert found == [{10: (12, 9.0), 11: (None, None)}, {10: (14, 5.0), 11: (None, None)}, {1: (2, 5.0), 11: (None, None)}]

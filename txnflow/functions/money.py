@@ -39,3 +39,41 @@ def money_sum(amount: Column, strict: bool = False) -> Column:
 def money_avg(amount: Column, strict: bool = False) -> Column:
     """Aggregate: exact sum divided by the number of non-NULL amounts."""
     return F.try_divide(money_sum(amount, strict), F.count(amount).cast("double"))
+
+
+# What running totals keep of amounts: all of it adds up, and can be taken away again without a trace.
+PARTS = ("amounts", "exact", "nans", "highs", "lows", "overlong", "overlong_sum")
+
+
+def money_parts(amount: Column, sign: Column | int = 1) -> list[Column]:
+    """Aggregates ``PARTS``: what non-NULL amounts add to a total, or take from it with ``sign`` -1."""
+    sign = F.lit(sign) if isinstance(sign, int) else sign
+    exact = amount.try_cast(_DECIMAL)
+    high, low = amount == float("inf"), amount == float("-inf")
+    overlong = amount.isNotNull() & exact.isNull() & ~F.isnan(amount) & ~high & ~low
+    counts = {"amounts": amount.isNotNull(), "nans": F.isnan(amount), "highs": high, "lows": low, "overlong": overlong}
+    parts = {name: F.sum(F.when(condition, sign).otherwise(0)) for name, condition in counts.items()}
+    parts["exact"] = F.coalesce(F.sum(exact * sign), F.lit(0)).cast(f"decimal(38,{MONEY_SCALE})")
+    parts["overlong_sum"] = F.sum(F.when(overlong, amount * sign).otherwise(0.0))
+    return [parts[name].alias(name) for name in PARTS]
+
+
+def added_parts() -> list[Column]:
+    """Aggregates ``PARTS`` over rows that hold such parts."""
+    sums = {name: F.sum(name) for name in PARTS}
+    sums["exact"] = sums["exact"].cast(f"decimal(38,{MONEY_SCALE})")
+    # Doubles do not cancel out exactly, so an empty sum starts again from zero.
+    sums["overlong_sum"] = F.when(sums["overlong"] > 0, sums["overlong_sum"]).otherwise(0.0)
+    return [column.alias(name) for name, column in sums.items()]
+
+
+def parts_total() -> Column:
+    """The total as DOUBLE that a row of ``PARTS`` stands for, NULL without amounts."""
+    both = (F.col("highs") > 0) & (F.col("lows") > 0)
+    return (
+        F.when(F.col("amounts") == 0, None)
+        .when((F.col("nans") > 0) | both, float("nan"))
+        .when(F.col("highs") > 0, float("inf"))
+        .when(F.col("lows") > 0, float("-inf"))
+        .otherwise(F.col("exact").cast("double") + F.col("overlong_sum"))
+    )

@@ -21,7 +21,7 @@ from txnflow.session import new_work_dir
 from txnflow.sources import csv_lines, parquet
 from txnflow.sources.parquet import read_table, table_path
 from txnflow.sources.topics import Topic, stored_topic, stream_topic
-from txnflow.streaming import cube, ingest, stateful
+from txnflow.streaming import cube, ingest, sessions, stateful
 
 # Processing date stamped on clean rows by the reports below, so their
 # output is repeatable; pipelines take the run date as a parameter.
@@ -401,12 +401,7 @@ def ingest_stream_append(spark, tables_dir):
 def _run_upserting(spark, tables_dir, build, keys, name):
     work = new_work_dir(spark, name)
     records = stream_topic(spark, _messages_topic(spark, tables_dir), f"{work}/checkpoint", "earliest")
-    query, table = stateful.start_upserting(spark, build(records), keys, f"{work}/table", f"{work}/checkpoint")
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    return table.read()
+    return _run_to_end(stateful.start_upserting(spark, build(records), keys, f"{work}/table", f"{work}/checkpoint"))
 
 
 def stream_dedup_replays(spark, tables_dir):
@@ -430,13 +425,31 @@ def stream_late_purchases(spark, tables_dir):
     return _run_upserting(spark, tables_dir, stateful.late_purchases, ["publish_day"], "late")
 
 
-def stream_dashboard_cube(spark, tables_dir):
-    query, table = cube.start_cube(spark, _messages_topic(spark, tables_dir), new_work_dir(spark, "cube"), _serving(spark, tables_dir))
+def _run_to_end(started):
+    """Let a started query process every record available now; returns its table."""
+    query, table = started
     try:
         query.processAllAvailable()
     finally:
         query.stop()
-    return cube.current_figures(table.read())
+    return table.read()
+
+
+def stream_dashboard_cube(spark, tables_dir):
+    started = cube.start_cube(spark, _messages_topic(spark, tables_dir), new_work_dir(spark, "cube"), _serving(spark, tables_dir))
+    return cube.current_figures(_run_to_end(started))
+
+
+def stream_shopping_sessions(spark, tables_dir):
+    work = new_work_dir(spark, "sessions")
+    records = stream_topic(spark, _messages_topic(spark, tables_dir), f"{work}/checkpoint", "earliest")
+    return sessions.current_sessions(_run_to_end(sessions.start_sessions(spark, records, work, f"{work}/checkpoint")))
+
+
+def stream_refund_matching(spark, tables_dir):
+    work = new_work_dir(spark, "refunds")
+    records = stream_topic(spark, _messages_topic(spark, tables_dir), f"{work}/checkpoint", "earliest")
+    return sessions.current_matches(_run_to_end(sessions.start_refund_matching(spark, records, work, f"{work}/checkpoint")))
 
 
 def stream_archive_to_folder(spark, tables_dir):

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txnflow.functions.money import MONEY_SCALE
+from txnflow.functions.money import PARTS, added_parts, money_parts, parts_total
 from txnflow.operators.keys import latest_per_key
 from txnflow.operators.messages import flatten_struct
 from txnflow.schemas import SERVING_COLUMNS, TXN_KEY
@@ -23,54 +23,24 @@ from txnflow.sources.topics import Topic, stream_topic
 from txnflow.streaming import ingest
 
 GROUP = ("date", "category", "gender")
-FIGURES = ("purchases", "exact", "nans", "highs", "lows", "overlong", "overlong_sum")
 BATCH_ORDER = ("_batch",)
 # Folders of the serving table's snapshots: micro-batches look up served keys.
 BUCKETS = 32
 
 
 def cube_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, GROUP, (*GROUP, *FIGURES), BATCH_ORDER)
-
-
-def _contributions(rows: DataFrame, sign: Column) -> DataFrame:
-    """Per group, what rows with an amount add (sign 1) or take away (sign -1)."""
-    amount = F.col("transaction_amount")
-    exact = amount.try_cast(f"decimal(28,{MONEY_SCALE})")
-    high, low = amount == float("inf"), amount == float("-inf")
-    overlong = exact.isNull() & ~F.isnan(amount) & ~high & ~low
-
-    def count(condition: Column) -> Column:
-        return F.sum(F.when(condition, sign).otherwise(0))
-
-    return rows.where(amount.isNotNull()).groupBy(*GROUP).agg(
-        F.sum(sign).alias("purchases"),
-        F.coalesce(F.sum(exact * sign), F.lit(0)).cast(f"decimal(38,{MONEY_SCALE})").alias("exact"),
-        count(F.isnan(amount)).alias("nans"),
-        count(high).alias("highs"),
-        count(low).alias("lows"),
-        count(overlong).alias("overlong"),
-        F.sum(F.when(overlong, amount * sign).otherwise(0.0)).alias("overlong_sum"),
-    )
-
-
-def _added_up(parts: DataFrame) -> DataFrame:
-    sums = [F.sum(c).cast(parts.schema[c].dataType).alias(c) for c in FIGURES[:-1]]
-    # Doubles do not cancel out exactly, so an empty sum starts again from zero.
-    rest = F.when(F.sum("overlong") > 0, F.sum("overlong_sum")).otherwise(0.0).alias("overlong_sum")
-    return parts.groupBy(*GROUP).agg(*sums, rest)
+    return KeyedTable(spark, path, GROUP, (*GROUP, *PARTS), BATCH_ORDER)
 
 
 def current_figures(cube: DataFrame) -> DataFrame:
     """``date``, ``category``, ``gender``, ``purchases`` and ``turnover`` of all groups with purchases."""
-    both = (F.col("highs") > 0) & (F.col("lows") > 0)
-    turnover = (
-        F.when((F.col("nans") > 0) | both, float("nan"))
-        .when(F.col("highs") > 0, float("inf"))
-        .when(F.col("lows") > 0, float("-inf"))
-        .otherwise(F.col("exact").cast("double") + F.col("overlong_sum"))
-    )
-    return cube.where("purchases > 0").select(*GROUP, "purchases", turnover.alias("turnover"))
+    return cube.where("amounts > 0").select(*GROUP, F.col("amounts").alias("purchases"), parts_total().alias("turnover"))
+
+
+def _contributions(rows: DataFrame, sign: int) -> DataFrame:
+    """Per group, what rows with an amount add (sign 1) or take away (sign -1)."""
+    amount = F.col("transaction_amount")
+    return rows.where(amount.isNotNull()).groupBy(*GROUP).agg(*money_parts(amount, sign))
 
 
 def make_batch_writer(spark: SparkSession, paths: ingest.IngestPaths, cube_path: str) -> Callable[[DataFrame, int], None]:
@@ -95,9 +65,10 @@ def make_batch_writer(spark: SparkSession, paths: ingest.IngestPaths, cube_path:
             try:
                 serving.write_changes(changes.select(*stored), batch_id)
                 replaced = flatten_struct(changes.where(F.col("_old").isNotNull()), "_old")
-                steps = _contributions(changes.select(*SERVING_COLUMNS), F.lit(1)).unionByName(_contributions(replaced, F.lit(-1)))
+                steps = _contributions(changes.select(*SERVING_COLUMNS), 1).unionByName(_contributions(replaced, -1))
                 before = cube.lookup(steps, before=batch_id)
-                cube.write_changes(_added_up(before.unionByName(steps)).withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
+                figures = before.unionByName(steps).groupBy(*GROUP).agg(*added_parts())
+                cube.write_changes(figures.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
             finally:
                 changes.unpersist()
 
@@ -122,7 +93,7 @@ def start_cube(
     paths = ingest.IngestPaths.under(root, buckets)
     serving = ingest.ensure_serving_table(spark, paths, initial)
     cube = cube_table(spark, f"{root.rstrip('/')}/cube")
-    cube.create(_contributions(serving.read(before=0), F.lit(1)))
+    cube.create(_contributions(serving.read(before=0), 1))
     records = stream_topic(spark, topic, paths.checkpoint, starting_offsets, max_files_per_trigger)
     query = (
         records.writeStream.foreachBatch(make_batch_writer(spark, paths, cube.path))
