@@ -14,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from txnflow.operators import (
-    affinity, analytics, approx, chunking, cleaning, customers, keys, messages, metrics, models, privacy, quality, repair,
+    affinity, analytics, approx, chunking, cleaning, customers, keys, ledger, lookalikes, messages, metrics, models, privacy, quality, repair,
 )
 from txnflow.plans import pipelines
 from txnflow.session import new_work_dir
@@ -64,6 +64,10 @@ def repair_rejects(spark, tables_dir):
     return repair.repair_rejects(_raw(spark, tables_dir), REPORT_RUN_DATE)
 
 
+def fill_from_customer_history(spark, tables_dir):
+    return repair.fill_from_customer_history(_raw(spark, tables_dir), REPORT_RUN_DATE)
+
+
 def clean_category_share(spark, tables_dir):
     return metrics.clean_category_share(_clean(spark, tables_dir))
 
@@ -202,6 +206,12 @@ def approx_distinct_customers_monthly_by_category(spark, tables_dir):
     return approx.approx_distinct_customers_monthly_by_category(_serving(spark, tables_dir))
 
 
+def active_customers_rolling(spark, tables_dir):
+    summaries = f"{new_work_dir(spark, 'active-customers')}/daily"
+    parquet.replace_table(approx.daily_customer_sketches(_serving(spark, tables_dir)), summaries)
+    return approx.active_customers_rolling(spark.read.parquet(summaries))
+
+
 def approx_amount_quantiles(spark, tables_dir):
     return approx.approx_amount_quantiles(_serving(spark, tables_dir))
 
@@ -236,6 +246,10 @@ def customer_identity_resolution(spark, tables_dir):
     return customers.customer_identity_resolution(_clean(spark, tables_dir))
 
 
+def customer_duplicate_candidates(spark, tables_dir):
+    return lookalikes.customer_duplicate_candidates(_clean(spark, tables_dir))
+
+
 # Data quality ----------------------------------------------------------------
 
 def raw_file_inventory(spark, tables_dir):
@@ -314,6 +328,12 @@ def daily_drop_clean_single_date(spark, tables_dir, drop_date="2025-01-07", run_
     return pipelines.read_drop_slices(spark, out)
 
 
+def purchase_ledger(spark, tables_dir):
+    table = f"{new_work_dir(spark, 'ledger')}/purchases"
+    parquet.replace_table(ledger.purchase_ledger(_clean(spark, tables_dir, keep=("source_file", "line_no"))), table)
+    return spark.read.parquet(table)
+
+
 def landing_snapshot_export(spark, tables_dir):
     target = new_work_dir(spark, "landing-snapshot")
     return parquet.snapshot_export(read_table(spark, tables_dir, "txn_landing"), target)
