@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txnflow.operators import (
     affinity, analytics, approx, chunking, cleaning, customers, keys, ledger, lookalikes, messages, metrics, models, privacy, quality, repair,
 )
-from txnflow.plans import pipelines
+from txnflow.plans import pipelines, upkeep
 from txnflow.session import new_work_dir
 from txnflow.sources import csv_lines, parquet
 from txnflow.sources.parquet import read_table, table_path
@@ -334,6 +334,21 @@ def purchase_ledger(spark, tables_dir):
     return spark.read.parquet(table)
 
 
+def gated_drop_load(spark, tables_dir):
+    return upkeep.gated_drop_load(spark, _raw(spark, tables_dir), new_work_dir(spark, "gated-load"), REPORT_RUN_DATE)
+
+
+def serving_backfill(spark, tables_dir):
+    work = new_work_dir(spark, "backfill")
+    landing = read_table(spark, tables_dir, "txn_landing")
+    return upkeep.serving_backfill(spark, landing, _serving(spark, tables_dir), f"{work}/serving", f"{work}/refused", REPORT_RUN_DATE)
+
+
+def inactive_customer_purge(spark, tables_dir):
+    tables = {name: read_table(spark, tables_dir, name) for name in upkeep.PERSONAL_TABLES}
+    return upkeep.purge_inactive_customers(spark, tables, new_work_dir(spark, "purge"))
+
+
 def landing_snapshot_export(spark, tables_dir):
     target = new_work_dir(spark, "landing-snapshot")
     return parquet.snapshot_export(read_table(spark, tables_dir, "txn_landing"), target)
