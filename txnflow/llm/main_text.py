@@ -1,19 +1,22 @@
 """Main text of web pages by minimum-cut labelling.
 
 A page is cut into blocks of text. Each block has evidence for being part of
-the article or of the page around it: the elements and class names it stands
-in, its links, its length. Neighbouring blocks, on the page and under one
-parent element, tend to belong together. The labelling that contradicts the
-least evidence and separates the fewest neighbours is a minimum cut.
+the article or of the page around it. Part of it is general: common element
+and class names, links, length. The other part is fitted to the pages at hand:
+those that mark their article teach a classifier which other names stand
+inside and around it. Neighbouring blocks, on the page and under one parent
+element, tend to belong together. The labelling that contradicts the least
+evidence and separates the fewest neighbours is a minimum cut.
 """
 
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
+from math import log
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -45,15 +48,24 @@ FURTHER_WORDS = {"comment", "comments", "disqus", "promo", "recommended", "relat
 _FEATURE = re.compile(r"\b(?:has|no|with|without)[-_][a-z]+")
 CENTRAL_WORDS = {"article", "body", "content", "entry", "main", "post", "story", "text"}
 ADJACENT, SIBLING = 1.0, 1.0
+# Pages that the classifier learns from, about; the blocks a name must stand on to count; and its greatest say.
+SAMPLE_PAGES, LEAST_BLOCKS, FITTED = 2000, 5, 3.0
 
 
 @dataclass
 class Block:
-    """A run of text, the number of its parent element, and its evidence for (+) or against (-) the article."""
+    """A run of text, the numbers of its element and of that one's parent, and its evidence for (+) or against (-) the article.
+
+    ``names`` are those of all elements around it and of their labels, but for
+    the elements that mark an article; ``inside`` tells whether it stands in one.
+    """
 
     text: str
+    element: int
     parent: int
     evidence: float
+    names: frozenset[str] = frozenset()
+    inside: bool = False
 
 
 def _standing(name: str, attributes: str, inherited: float, nested: bool = False) -> float:
@@ -82,8 +94,8 @@ def _standing(name: str, attributes: str, inherited: float, nested: bool = False
 def blocks_of(html: str) -> list[Block]:
     """Non-empty text blocks in page order, white space folded and character references decoded."""
     blocks: list[Block] = []
-    # Open elements: name, number, evidence, whether silent.
-    stack: list[tuple[str, int, float, bool]] = [("", 0, 0.0, False)]
+    # Open elements: name, number, evidence, whether silent, names around.
+    stack: list[tuple[str, int, float, bool, frozenset[str]]] = [("", 0, 0.0, False, frozenset())]
     pieces: list[str] = []
     linked = elements = at = 0
     in_link = False
@@ -92,9 +104,11 @@ def blocks_of(html: str) -> list[Block]:
         nonlocal linked
         text = " ".join(unescape("".join(pieces)).split())
         if text:
-            _, parent, standing, _ = stack[-1]
+            _, element, standing, _, names = stack[-1]
             share = min(1.0, linked / len(text))
-            blocks.append(Block(text, parent, standing + min(2.0, len(text) / 150) - 4 * share * (len(text) < 400 or share > 0.8)))
+            evidence = standing + min(2.0, len(text) / 150) - 4 * share * (len(text) < 400 or share > 0.8)
+            inside = any(entry[0] == "article" for entry in stack)
+            blocks.append(Block(text, element, stack[-2][1] if len(stack) > 1 else 0, evidence, names, inside))
         pieces.clear()
         linked = 0
 
@@ -137,7 +151,11 @@ def blocks_of(html: str) -> list[Block]:
                 stack = stack[:1]
                 silent = False
             nested = name == "article" and any(e[0] == "article" for e in stack)
-            stack.append((name, elements, _standing(name, tag[3], stack[-1][2], nested), silent))
+            names = stack[-1][4]
+            if name not in CENTRAL:
+                labels = " ".join(value for _, value in _ATTRIBUTES.findall(tag[3])) if tag[3] else ""
+                names = names.union((name,), re.findall("[a-z]+", labels.lower()))
+            stack.append((name, elements, _standing(name, tag[3], stack[-1][2], nested), silent, names))
     close_block()
     return blocks
 
@@ -182,26 +200,63 @@ def minimum_cut(evidence: list[float], edges: list[tuple[int, int, float]]) -> l
             return [i in came for i in range(len(evidence))]
 
 
-def main_text(html: str | None) -> str:
+def _name_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Blocks inside and outside of articles by name; the empty name counts all."""
+    counts: Counter[tuple[str, bool]] = Counter()
+    for batch in batches:
+        for html in batch["html"]:
+            blocks = blocks_of(html or "")
+            if any(b.inside for b in blocks):
+                counts.update((name, b.inside) for b in blocks for name in ("", *b.names))
+    yield pd.DataFrame([(name, inside, n) for (name, inside), n in counts.items()], columns=["name", "inside", "n"])
+
+
+def fit_costs(pages: DataFrame, html: str = "html", sample_pages: int = SAMPLE_PAGES) -> dict[str, float]:
+    """How much each name speaks for (+) or against (-) the article: a naive Bayes classifier of blocks.
+
+    It learns from an even share of the pages, about ``sample_pages`` at most,
+    that hold an article element. Without such pages there are no costs.
+    """
+    share = sample_pages / max(sample_pages, pages.count())
+    sample = pages.select(F.col(html).alias("html")).where(F.pmod(F.xxhash64("html"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    counted = sample.mapInPandas(_name_counts, "name string, inside boolean, n long").groupBy("name", "inside").agg(F.sum("n"))
+    counts = {(name, inside): n for name, inside, n in counted.collect()}  # names of the sampled pages only
+
+    def odds(name: str) -> float:
+        shares = [(counts.get((name, inside), 0) + 1) / (counts.get(("", inside), 0) + 2) for inside in (True, False)]
+        return log(shares[0]) - log(shares[1])
+
+    names = {name for name, _ in counts if name}
+    return {name: odds(name) for name in names if counts.get((name, True), 0) + counts.get((name, False), 0) >= LEAST_BLOCKS}
+
+
+def main_text(html: str | None, costs: dict[str, float] | None = None) -> str:
     """The article's blocks joined by line feeds; empty for a null or empty page."""
     blocks = blocks_of(html or "")
     edges = [(i - 1, i, ADJACENT) for i in range(1, len(blocks))]
     latest: dict[int, int] = {}
     for i, block in enumerate(blocks):
-        if block.parent in latest:
-            edges.append((latest[block.parent], i, SIBLING))
-        latest[block.parent] = i
-    kept = minimum_cut([b.evidence for b in blocks], edges)
+        # Siblings have one parent; text of the parent itself stands beside its children.
+        for element in {block.element, block.parent}:
+            if element in latest:
+                edges.append((latest[element], i, SIBLING))
+            latest[element] = i
+    fitted = [sum(costs.get(name, 0.0) for name in b.names) if costs else 0.0 for b in blocks]
+    kept = minimum_cut([b.evidence + max(-FITTED, min(FITTED, f)) for b, f in zip(blocks, fitted, strict=True)], edges)
     return "\n".join(b.text for b, keep in zip(blocks, kept, strict=True) if keep)
 
 
-def extract_text(df: DataFrame, html: str = "html", out: str = "text") -> DataFrame:
-    """Add column ``out`` with the main text of ``html``; all other columns stay, one named ``out`` is replaced."""
+def extract_text(df: DataFrame, html: str = "html", out: str = "text", costs: dict[str, float] | None = None) -> DataFrame:
+    """Add column ``out`` with the main text of ``html``, empty for null and empty pages.
+
+    ``costs`` come from :func:`fit_costs`. All other columns stay, one named
+    ``out`` is replaced.
+    """
 
     @F.pandas_udf("string")
     def extracted(pages: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for page in pages:
-            yield pd.Series([main_text(h) for h in page], dtype=object)
+            yield pd.Series([main_text(h, costs) for h in page], dtype=object)
 
     return df.withColumn(out, extracted(F.col(html)))
 
@@ -209,4 +264,4 @@ def extract_text(df: DataFrame, html: str = "html", out: str = "text") -> DataFr
 def extracted_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every page and its length."""
     pages = spark.read.parquet(f"{tables_dir}/pages.parquet").select("page_id", "url", "html")
-    return extract_text(pages).select("page_id", "url", "text").withColumn("n_chars", F.length("text").cast("long"))
+    return extract_text(pages, costs=fit_costs(pages)).select("page_id", "url", "text").withColumn("n_chars", F.length("text").cast("long"))
