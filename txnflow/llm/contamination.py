@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WINDOW = 10
-# Benchmark text behind one automaton, which bounds what each worker holds; more text takes more passes.
-AUTOMATON_BYTES = 8_000_000
+# Benchmark text behind one automaton, which takes about 350 times as much memory; and document text scanned
+# with one automaton before the next is built, if there are several.
+AUTOMATON_BYTES, SCAN_BYTES = 500_000, 64_000_000
 _WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
 )
@@ -56,26 +57,30 @@ def build_automaton(items: Iterable[tuple[str, str | None]], size: int = WINDOW)
     return automaton
 
 
-def scan(automaton: ahocorasick.Automaton | None, text: str | None) -> tuple[int, list[int], list[int], list[str]]:
+def scan(automaton: ahocorasick.Automaton | None, text: str | None) -> tuple[int, list[tuple[int, int]], list[str]]:
     """Number of words, ranges of hit words (start, end exclusive; merged, in order), and the items found."""
     words = words_of(text)
     if automaton is None or not words:
-        return len(words), [], [], []
+        return len(words), [], []
     line = f" {b' '.join(words).decode('latin-1')} "
     matches = list(automaton.iter(line))
     if not matches:
-        return len(words), [], [], []
+        return len(words), [], []
     spaces = np.flatnonzero(np.frombuffer(line.encode("latin-1"), dtype=np.uint8) == 32)
     last_words = np.searchsorted(spaces, [end for end, _ in matches])
-    ranges = sorted((int(last) - length, int(last)) for last, (_, (length, _)) in zip(last_words, matches, strict=True))
-    starts, ends = [ranges[0][0]], [ranges[0][1]]
-    for start, end in ranges[1:]:
-        if start > ends[-1]:
-            starts.append(start)
-            ends.append(end)
+    ranges = [(int(last) - length, int(last)) for last, (_, (length, _)) in zip(last_words, matches, strict=True)]
+    return len(words), merged(ranges), sorted({i for _, (_, ids) in matches for i in ids})
+
+
+def merged(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same words in ranges that neither overlap nor touch, in order."""
+    found: list[tuple[int, int]] = []
+    for start, end in sorted(ranges):
+        if found and start <= found[-1][1]:
+            found[-1] = found[-1][0], max(end, found[-1][1])
         else:
-            ends[-1] = max(end, ends[-1])
-    return len(words), starts, ends, sorted({i for _, (_, ids) in matches for i in ids})
+            found.append((start, end))
+    return found
 
 
 def hit_spans(text: str, starts: Iterable[int], ends: Iterable[int]) -> list[tuple[int, int]]:
@@ -105,53 +110,54 @@ def find_benchmark(
     """Add struct column ``out``: n_words, n_hit, item_ids, and the hit word ranges ``hits``.
 
     ``benchmark`` has item_id and text. It is read in blocks of about
-    ``automaton_bytes``, each scanned for in a pass of its own, so any number
-    of items is served in bounded memory. Null and wordless texts, of
-    documents or items, match nothing; repeated items count once. All other
-    columns stay; one already named ``out`` is replaced.
+    ``automaton_bytes``; a worker holds the automaton of one block at a time
+    and scans many documents with it before it builds the next. Null and
+    wordless texts, of documents or items, match nothing; repeated items count
+    once, and without items nothing is hit. All other columns stay; one
+    already named ``out`` is replaced.
     """
+    spark = df.sparkSession
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").alias("text")).where("item_id is not null")
     total = items.agg(F.sum(F.octet_length("text"))).collect()[0][0] or 0
     blocks = -(-total // automaton_bytes) or 1
-    found = []
+    shared = []
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         rows = sorted(((r[0], r[1]) for r in part.collect()), key=str)
-        found.append(_scanner(df.sparkSession, rows, window)(F.col(text)))
-    if blocks == 1:
-        df = df.withColumn(out, found[0])
-        starts, ends, ids = F.col(f"{out}.hit_starts"), F.col(f"{out}.hit_ends"), F.col(f"{out}.item_ids")
-        hit = F.aggregate(F.arrays_zip(starts.alias("a"), ends.alias("b")), F.lit(0).cast("long"), lambda n, r: n + r["b"] - r["a"])
-        ranges = F.arrays_zip(starts.alias("start"), ends.alias("end"))
-    else:
-        df = df.withColumn(out, F.array(*found))
-        ids = F.array_sort(F.array_distinct(F.flatten(F.transform(out, lambda s: s["item_ids"]))))
-        ranges = F.array_sort(F.flatten(F.transform(out, lambda s: F.arrays_zip(s["hit_starts"].alias("start"), s["hit_ends"].alias("end")))))
-        # Ranges of different passes may overlap: count only what lies beyond the furthest end so far.
-        zero = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).alias("to"))
-        hit = F.aggregate(
-            ranges,
-            zero,
-            lambda s, r: F.struct(
-                (s["n"] + F.greatest(F.lit(0), r["end"] - F.greatest(r["start"], s["to"]))).alias("n"),
-                F.greatest(s["to"], r["end"]).alias("to"),
-            ),
-            lambda s: s["n"],
-        )
-    words = F.col(f"{out}.n_words") if blocks == 1 else F.col(out)[0]["n_words"]
-    return df.withColumn(out, F.struct(words.alias("n_words"), hit.alias("n_hit"), ids.alias("item_ids"), ranges.alias("hits")))
-
-
-def _scanner(spark: SparkSession, items: list[tuple[str, str | None]], window: int):
-    shared = spark.sparkContext.broadcast(items)
-    key = hashlib.sha256(repr((items, window)).encode()).hexdigest()
+        shared.append((hashlib.sha256(repr((rows, window)).encode()).hexdigest(), spark.sparkContext.broadcast(rows)))
 
     @F.pandas_udf(FOUND)
-    def scanned(texts: pd.Series) -> pd.DataFrame:
-        automaton = _built(shared.value, key, window)
-        return pd.DataFrame([scan(automaton, t) for t in texts], columns=["n_words", "hit_starts", "hit_ends", "item_ids"])
-
-    return scanned
+    def scanned(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for group in _gathered(batches, SCAN_BYTES if len(shared) > 1 else 0):
+            texts = [t for batch in group for t in batch]
+            found = [(0, [], [])] * len(texts)
+            for key, rows in shared:
+                automaton = _built(rows.value, key, window)
+                for i, t in enumerate(texts):
+                    n_words, ranges, ids = scan(automaton, t)
+                    found[i] = n_words, merged(found[i][1] + ranges), sorted({*found[i][2], *ids})
+            rows = [(n, [a for a, _ in ranges], [b for _, b in ranges], ids) for n, ranges, ids in found]
+            for batch in group:
+                yield pd.DataFrame(rows[: len(batch)], columns=["n_words", "hit_starts", "hit_ends", "item_ids"])
+                rows = rows[len(batch) :]
+
+    df = df.withColumn(out, scanned(F.col(text)))
+    ranges = F.arrays_zip(F.col(f"{out}.hit_starts").alias("start"), F.col(f"{out}.hit_ends").alias("end"))
+    hit = F.aggregate(ranges, F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+    return df.withColumn(out, F.struct(f"{out}.n_words", hit.alias("n_hit"), f"{out}.item_ids", ranges.alias("hits")))
+
+
+def _gathered(batches: Iterator[pd.Series], size: int) -> Iterator[list[pd.Series]]:
+    """Batches in groups that hold ``size`` characters or more, but for the last."""
+    group, held = [], 0
+    for batch in batches:
+        group.append(batch)
+        held += sum(len(t) for t in batch if t) if size else 0
+        if held >= size:
+            yield group
+            group, held = [], 0
+    if group:
+        yield group
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
