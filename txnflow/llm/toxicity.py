@@ -6,7 +6,9 @@ machine also gives each term a short vector, and the product of two terms'
 vectors scores their meeting in one document.
 
 Terms are whole words and their beginnings, hashed into buckets. The buckets
-that tell toxic documents apart best become the machine's inputs.
+that tell toxic documents apart best become the machine's inputs, and so do
+those that tell them apart only among documents which hold one of the first:
+a word may be harmless but for the company it keeps.
 """
 
 from __future__ import annotations
@@ -25,12 +27,15 @@ from pyspark.sql import functions as F
 from txnflow.llm.labels import in_fold, labelled_texts
 
 BUCKETS = 1 << 22
-INPUTS = 400
+# Inputs that tell documents apart on their own, the leading ones whose company is looked at, and inputs from there.
+INPUTS, LEADING, COMPANY = 400, 40, 100
 FACTORS = 4
 PREFIXES = (4, 5)
 STEPS = 400
 RATE = 0.05
-DECAY = 1e-5
+# Weight decays to choose from, by the loss on training rows that a machine has not seen.
+DECAYS = (1e-5, 1e-4, 1e-3)
+FOLDS, FOLD_ROWS = 3, 6000
 THRESHOLD = 0.3
 CACHED_WORDS = 1_000_000
 _words = re.compile(r"\w+").findall
@@ -80,27 +85,46 @@ def _probability(x: np.ndarray, bias: float, weights: np.ndarray, factors: np.nd
     return 1 / (1 + np.exp(-np.clip(bias + x @ weights + pairs, -30, 30))), sums
 
 
-def fit_toxicity(labelled: DataFrame, seed: int = 7) -> ToxicityModel:
-    """Fit on columns ``text`` and ``label``, a bounded sample; without rows every score is 0.5."""
+def telling_buckets(labelled: DataFrame, most: int, among: frozenset[int] | None = None) -> tuple[float | None, list[int]]:
+    """Share of toxic texts, and the buckets whose texts differ from it most surprisingly, best first.
 
-    def telling(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    With ``among``, only texts that hold one of those buckets count. Without
+    texts the share is None.
+    """
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen, toxic = Counter(), Counter()
         for batch in batches:
             for text, label in zip(batch["text"], batch["label"], strict=True):
                 found = set().union(*map(buckets_of, set(_words(text.lower()))))
-                seen.update(found)
-                if label:
-                    toxic.update(found)
+                if among is None or not among.isdisjoint(found):
+                    # Bucket -1 stands for all texts.
+                    seen.update({*found, -1})
+                    if label:
+                        toxic.update({*found, -1})
         yield pd.DataFrame({"bucket": list(seen), "n": list(seen.values()), "toxic": [toxic[b] for b in seen]})
 
-    totals = labelled.agg(F.count("*"), F.sum("label")).collect()[0]
-    if not totals[0]:
+    counts = labelled.mapInPandas(counted, "bucket int, n long, toxic long").groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
+    counts = counts.persist()
+    try:
+        totals = counts.where("bucket = -1").collect()
+        if not totals:
+            return None, []
+        rate = (totals[0]["toxic"] + 0.5) / (totals[0]["n"] + 1)
+        surprise = F.abs(F.col("toxic") - rate * F.col("n")) / F.sqrt((F.col("n") + 1) * F.lit(rate * (1 - rate)))
+        return rate, [r["bucket"] for r in counts.where("n > 1 and bucket >= 0").orderBy(surprise.desc(), "bucket").limit(most).collect()]
+    finally:
+        counts.unpersist()
+
+
+def fit_toxicity(labelled: DataFrame, seed: int = 7) -> ToxicityModel:
+    """Fit on columns ``text`` and ``label``, a bounded sample; without rows every score is 0.5."""
+    rate, telling = telling_buckets(labelled, INPUTS)
+    if rate is None:
         return ToxicityModel({})
-    rate = (totals[1] + 0.5) / (totals[0] + 1)
-    counts = labelled.mapInPandas(telling, "bucket int, n long, toxic long").groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-    surprise = F.abs(F.col("toxic") - rate * F.col("n")) / F.sqrt((F.col("n") + 1) * F.lit(rate * (1 - rate)))
-    chosen = counts.where("n > 1").orderBy(surprise.desc(), "bucket").limit(INPUTS).collect()
-    model = ToxicityModel({r["bucket"]: i for i, r in enumerate(chosen)})
+    company = telling_buckets(labelled, INPUTS + COMPANY, frozenset(telling[:LEADING]))[1]
+    chosen = telling + [b for b in company if b not in set(telling)][:COMPANY]
+    model = ToxicityModel({bucket: i for i, bucket in enumerate(chosen)})
 
     def numbered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -109,11 +133,27 @@ def fit_toxicity(labelled: DataFrame, seed: int = 7) -> ToxicityModel:
 
     rows = labelled.mapInPandas(numbered, "x binary, label double").toPandas()
     x, y = np.frombuffer(b"".join(rows["x"]), np.float32).reshape(len(rows), -1), rows["label"].to_numpy(np.float32)
-    _train(model, x, y, rate, np.random.default_rng(seed))
+    # Rows in an order of their own content, so that the folds do not depend on how Spark dealt them.
+    order = np.argsort([zlib.crc32(row) for row in rows["x"]], kind="stable")
+    x, y = x[order], y[order]
+    _train(model, x, y, rate, best_decay(model, x[:FOLD_ROWS], y[:FOLD_ROWS], rate, seed), np.random.default_rng(seed))
     return model
 
 
-def _train(model: ToxicityModel, x: np.ndarray, y: np.ndarray, rate: float, rng: np.random.Generator) -> None:
+def best_decay(model: ToxicityModel, x: np.ndarray, y: np.ndarray, rate: float, seed: int) -> float:
+    """The weight decay whose machines lose least on the folds they were not trained on."""
+    fold, losses = np.arange(len(y)) % FOLDS, []
+    for decay in DECAYS:
+        loss = 0.0
+        for held in range(min(FOLDS, len(y) - 1)):
+            _train(model, x[fold != held], y[fold != held], rate, decay, np.random.default_rng(seed))
+            p = np.clip(_probability(x[fold == held], model.bias, model.weights, model.factors)[0], 1e-6, 1 - 1e-6)
+            loss -= np.log(np.where(y[fold == held] > 0, p, 1 - p)).sum()
+        losses.append(loss)
+    return DECAYS[int(np.argmin(losses))]
+
+
+def _train(model: ToxicityModel, x: np.ndarray, y: np.ndarray, rate: float, decay: float, rng: np.random.Generator) -> None:
     """Logistic loss with weight decay, minimised by Adam over all rows at each step."""
     n, width = x.shape
     values = np.concatenate(([np.log(rate / (1 - rate))], np.zeros(width), rng.normal(0, 0.05, width * FACTORS))).astype(np.float32)
@@ -124,7 +164,7 @@ def _train(model: ToxicityModel, x: np.ndarray, y: np.ndarray, rate: float, rng:
         p, sums = _probability(x, values[0], weights, factors)
         error = ((p - y) / n).astype(np.float32)
         by_factor = x.T @ (error[:, None] * sums) - (squares.T @ error)[:, None] * factors
-        gradient = np.concatenate(([error.sum()], x.T @ error + DECAY * weights, (by_factor + DECAY * factors).ravel()))
+        gradient = np.concatenate(([error.sum()], x.T @ error + decay * weights, (by_factor + decay * factors).ravel()))
         mean = 0.9 * mean + 0.1 * gradient
         spread = 0.999 * spread + 0.001 * gradient**2
         values = values - RATE * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.999**step)) + 1e-8)
