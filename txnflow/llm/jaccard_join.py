@@ -147,17 +147,24 @@ def _prepare(runs: int, similarity: float):
 def _buckets(texts: DataFrame, work: str) -> DataFrame:
     """(text_key, bucket) rows: every text's buckets with company, large ones split by longer paths.
 
-    Bucket sizes are written below ``work``, large buckets apart: Spark then
-    knows how few those are, and only their texts are shuffled further.
+    Bucket sizes are written below ``work``, large buckets apart, and so are
+    the texts in those: Spark then knows how few they are, and only they are
+    followed further.
     """
     found, large = None, None
+    spark = texts.sparkSession
     for level in range(1, DEPTH + 1):
+        if large is not None:
+            members = chosen.join(large, "path", "left_semi").select("text_key").distinct()
+            members.write.parquet(f"{work}/members{level}")
+            texts = texts.join(spark.read.schema("text_key long").parquet(f"{work}/members{level}"), "text_key", "left_semi")
         rows = texts.select("text_key", F.explode(f"level{level}").alias("p")).select("text_key", "p.parent", "p.path")
         if large is not None:
             rows = rows.join(large.select(F.col("path").alias("parent")), "parent", "left_semi")
+        chosen = rows
         sizes = rows.groupBy("path").agg(F.count("*").alias("n")).where("n > 1")
         sizes.withColumn("large", F.col("n") > BUCKET).write.partitionBy("large").parquet(f"{work}/sizes{level}")
-        sizes = texts.sparkSession.read.schema("path long, n long, large boolean").parquet(f"{work}/sizes{level}")
+        sizes = spark.read.schema("path long, n long, large boolean").parquet(f"{work}/sizes{level}")
         large = sizes.where("large")
         rows = rows.join(sizes, "path")
         if level < DEPTH:
