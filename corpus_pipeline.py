@@ -32,10 +32,14 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     ids = classes.join(keyed.select("_row", "doc_id").distinct(), "_row")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
     kept = ids.groupBy("class_id").agg(first.alias("first")).select("first._row")
-    others = classes.join(kept, "_row", "left_anti").select("_row")
-    repeated = classes.where("count > 1").join(kept, "_row", "left_semi").select("_row")
-    single = keyed.join(others.unionByName(repeated), "_row", "left_anti")
-    return single.unionByName(keyed.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])).select(docs.columns)
+    others = classes.join(kept, "_row", "left_anti").select("_row", F.lit(False).alias("_once"))
+    repeated = classes.where("count > 1").join(kept, "_row", "left_semi").select("_row", F.lit(True).alias("_once"))
+    # Written first, these few keys have a known size, and the texts stay where they are if that is small.
+    marked = new_work_dir(spark, "repeated-documents")
+    others.unionByName(repeated).write.parquet(marked)
+    gone = spark.read.schema("_row long, _once boolean").parquet(marked)
+    single = keyed.join(gone, "_row", "left_anti")
+    return single.unionByName(keyed.join(gone.where("_once"), "_row", "left_semi").dropDuplicates(["_row"])).select(docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
