@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from txnflow.llm.contamination import words_of
 from txnflow.operators.components import connected_components
 from txnflow.session import new_work_dir
+from txnflow.sources import fs
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -165,7 +166,6 @@ def _buckets(texts: DataFrame, work: str) -> DataFrame:
         sizes = rows.groupBy("path").agg(F.count("*").alias("n")).where("n > 1")
         sizes.withColumn("large", F.col("n") > BUCKET).write.partitionBy("large").parquet(f"{work}/sizes{level}")
         sizes = spark.read.schema("path long, n long, large boolean").parquet(f"{work}/sizes{level}")
-        large = sizes.where("large")
         rows = rows.join(sizes, "path")
         if level < DEPTH:
             rows = rows.where(F.col("n") <= BUCKET)
@@ -176,6 +176,9 @@ def _buckets(texts: DataFrame, work: str) -> DataFrame:
         meetings = F.transform(others, lambda other: F.xxhash64("path", F.least(own, other), F.greatest(own, other)))
         rows = rows.select("text_key", F.explode(F.when(F.col("n") <= BUCKET, F.array("path")).otherwise(meetings)).alias("bucket"))
         found = rows if found is None else found.unionByName(rows)
+        if not fs.exists(spark, f"{work}/sizes{level}/large=true"):
+            break
+        large = spark.read.schema("path long").parquet(f"{work}/sizes{level}/large=true")
     return found
 
 
