@@ -118,11 +118,7 @@ def chosen_paths(tokens: np.ndarray, runs: int, similarity: float = SIMILARITY,
     return levels
 
 
-def _signed(x: int) -> int:
-    return x - (1 << 64) if x >> 63 else x
-
-
-_PREPARED = "text_key long, shingles binary, " + ", ".join(f"level{i} array<struct<parent:long,path:long>>" for i in range(1, DEPTH + 1))
+_PREPARED = "text_key long, shingles binary, " + ", ".join(f"parents{i} array<long>, paths{i} array<long>" for i in range(1, DEPTH + 1))
 
 
 def _prepare(runs: int, similarity: float):
@@ -134,10 +130,10 @@ def _prepare(runs: int, similarity: float):
             if words:
                 key = int.from_bytes(hashlib.blake2b(b" ".join(words), digest_size=8).digest(), "little", signed=True)
                 tokens = shingles(words)
-                levels = [[{"parent": _signed(a), "path": _signed(b)} for a, b in level] for level in chosen_paths(tokens, runs, similarity)]
-                rows.append((key, packed(tokens), *levels))
+                levels = [np.array(level, np.uint64).reshape(-1, 2).view(np.int64) for level in chosen_paths(tokens, runs, similarity)]
+                rows.append((key, packed(tokens), *(side.copy() for level in levels for side in level.T)))
             else:
-                rows.append((None, None, *[[]] * DEPTH))
+                rows.append((None, None, *[np.empty(0, np.int64)] * (2 * DEPTH)))
         columns = [c.split()[0] for c in _PREPARED.split(", ")]
         frame = pd.DataFrame(rows, columns=columns)
         return frame.assign(text_key=pd.array([r[0] for r in rows], dtype="Int64"))
@@ -159,7 +155,7 @@ def _buckets(texts: DataFrame, work: str) -> DataFrame:
             members = chosen.join(large, "path", "left_semi").select("text_key").distinct()
             members.write.parquet(f"{work}/members{level}")
             texts = texts.join(spark.read.schema("text_key long").parquet(f"{work}/members{level}"), "text_key", "left_semi")
-        rows = texts.select("text_key", F.explode(f"level{level}").alias("p")).select("text_key", "p.parent", "p.path")
+        rows = texts.select("text_key", F.explode(F.arrays_zip(F.col(f"parents{level}").alias("parent"), F.col(f"paths{level}").alias("path"))).alias("p")).select("text_key", "p.parent", "p.path")
         if large is not None:
             rows = rows.join(large.select(F.col("path").alias("parent")), "parent", "left_semi")
         chosen = rows
@@ -264,6 +260,9 @@ def similar_documents(documents: DataFrame, similarity: float = SIMILARITY, reca
     levels.drop("doc_id", "first_id").write.parquet(f"{work}/levels")
     buckets = _buckets(spark.read.parquet(f"{work}/levels"), work)
     met = buckets.groupBy("text_key").agg(F.collect_set("bucket").alias("buckets")).join(copies, "text_key")
+    # Written first, the texts with company have a known size; where that is small, the shingles are not shuffled to find theirs.
+    met.write.parquet(f"{work}/met")
+    met = spark.read.schema(met.schema).parquet(f"{work}/met")
     dealt = rows.select("text_key", "doc_id", "shingles").join(met, "text_key").where("doc_id = first_id")
     dealt = dealt.dropDuplicates(["text_key"]).withColumn("bucket", F.explode("buckets"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
