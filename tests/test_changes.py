@@ -47,6 +47,14 @@ def test_loading_the_change_topic_gives_the_last_known_purchases(spark, scratch)
     assert loaded == {(1, 1): "Shop", (2, 1): "Café", (2, 2): "Shop"}
 
 
+def test_a_freshly_loaded_serving_table_is_read_without_grouping_it_again(spark, scratch):
+    _raw(spark, DELIVERIES).write.parquet(f"{scratch}/raw")
+    topic = Topic("txn-clean", folder=f"{scratch}/topic")
+    table = pipelines.drops_to_serving(spark, f"{scratch}/raw", f"{scratch}/clean", topic, f"{scratch}/run", "2025-01-01")
+    assert "Exchange" not in table._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["customer_id"], r["date"].day) for r in table.collect()) == [(1, 1), (2, 1), (2, 2), (9, 9)]
+
+
 def test_last_delivery_stands_whatever_order_rows_are_read_in_and_however_often(spark, scratch):
     rows = _raw(spark, DELIVERIES)
     want = {(1, 1, 6.0, "Shop"), (2, 1, float("inf"), "Café"), (2, 2, 1.0, "Shop"), (9, 9, 6.0, "Shop")}
