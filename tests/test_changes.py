@@ -55,6 +55,29 @@ def test_a_freshly_loaded_serving_table_is_read_without_grouping_it_again(spark,
     assert sorted((r["customer_id"], r["date"].day) for r in table.collect()) == [(1, 1), (2, 1), (2, 2), (9, 9)]
 
 
+def test_content_is_shuffled_once_to_compare_it(spark):
+    clean = clean_transactions(_raw(spark, DELIVERIES), "2025-01-01", keep=("source_file", "line_no"))
+    plan = purchase_changes(clean)._jdf.queryExecution().executedPlan().toString()
+    to_window = plan.split("Exchange hashpartitioning(Customer_ID")[1].splitlines()[1]
+    assert "Project" in to_window and to_window.count(".Merchant_Name") == 1
+
+
+def test_changes_are_numbered_in_drop_order_without_sorting_the_feed(spark, scratch):
+    # Made-up purchases of 40 customers, each altered by every one of four drops.
+    rows = [(f"2024-02-0{d}", c, c, 1, f"{d}.00", "Shop") for d in (3, 1, 4, 2) for c in range(40)]
+    clean = clean_transactions(_raw(spark, rows), "2025-01-01", keep=("source_file", "line_no"))
+    topic = Topic("changes", folder=f"{scratch}/topic")
+    feed = pipelines.publish_changes(spark, clean, f"{scratch}/feed", topic, f"{scratch}/outbox")
+    assert feed.count() == 160 and "_row_id" not in feed.columns
+    staged = spark.read.parquet(f"{scratch}/outbox").orderBy("_row_id").collect()
+    assert [r["_row_id"] for r in staged] == list(range(160))
+    keys = [r["key"] for r in staged]
+    assert all(keys[i] == keys[i + 1] == keys[i + 2] == keys[i + 3] for i in range(0, 160, 4))  # as they come, key by key
+    drops = [json.loads(r["value"])["processing_date"] for r in staged]
+    assert drops == [f"2024-02-0{d}" for d in (1, 2, 3, 4)] * 40
+    assert [r["offset"] for r in read_topic(spark, topic).orderBy("offset").collect()] == list(range(160))
+
+
 def test_last_delivery_stands_whatever_order_rows_are_read_in_and_however_often(spark, scratch):
     rows = _raw(spark, DELIVERIES)
     want = {(1, 1, 6.0, "Shop"), (2, 1, float("inf"), "Café"), (2, 2, 1.0, "Shop"), (9, 9, 6.0, "Shop")}

@@ -20,19 +20,21 @@ def purchase_changes(clean_with_source: DataFrame) -> DataFrame:
 
     Input: clean rows with ``source_file`` and ``line_no``; files outside a
     dated drop folder are left out. Within a drop the last delivered row of a
-    customer and day counts. ``change`` is 'insert' or 'update'.
+    customer and day counts. ``change`` is 'insert' or 'update'. All rows of a
+    customer and day come in one partition, in drop order.
     """
     dated = clean_with_source.withColumn("drop_date", drop_date(F.col("source_file"))).where("drop_date is not null")
     key = ("Customer_ID", "Date")
-    # At most one row per key and drop is left for the window.
+    # At most one row per key and drop is left for the window, with its content in one column, so that it is shuffled once.
     states = latest_per_key(dated, (*key, "drop_date"), DELIVERY_ORDER, (*key, "drop_date", *DELIVERY_ORDER))
-    content = F.struct(*CONTENT)
-    earlier = F.lag(content).over(Window.partitionBy(*key).orderBy("drop_date"))
-    changed = states.withColumn("_earlier", earlier).where(~F.col("_earlier").eqNullSafe(content))
+    states = states.select(*key, "drop_date", F.struct(*CONTENT).alias("_content"))
+    earlier = F.lag("_content").over(Window.partitionBy(*key).orderBy("drop_date"))
+    changed = states.withColumn("_earlier", earlier).where(~F.col("_earlier").eqNullSafe(F.col("_content")))
     return changed.select(
         "drop_date",
         F.when(F.col("_earlier").isNull(), "insert").otherwise("update").alias("change"),
-        *[F.col(c).alias(c.lower()) for c in (*key, *CONTENT)],
+        *[F.col(c).alias(c.lower()) for c in key],
+        *[F.col(f"_content.{c}").alias(c.lower()) for c in CONTENT],
     )
 
 
