@@ -55,6 +55,31 @@ def test_a_freshly_loaded_serving_table_is_read_without_grouping_it_again(spark,
     assert sorted((r["customer_id"], r["date"].day) for r in table.collect()) == [(1, 1), (2, 1), (2, 2), (9, 9)]
 
 
+def test_drops_are_cleaned_once_for_the_table_and_the_messages(spark, scratch, monkeypatch):
+    plans = []
+
+    def noting(step):
+        def run(rows, *args, **options):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return step(rows, *args, **options)
+        return run
+
+    for name in ("replace_table", "publish_in_chunks"):
+        monkeypatch.setattr(pipelines, name, noting(getattr(pipelines, name)))
+    # Made-up rows without a customer, a day or a merchant, and one row twice.
+    odd = [("2024-02-05", 1, None, 1, "1", "Shop"), ("2024-02-05", 2, 5, None, "1", "Shop"), ("2024-02-05", 3, 5, 1, "1", None)]
+    twice = [("2024-02-05", 4, 5, 1, "2", "Shop")] * 2
+    kept = spark.sparkContext._jsc.getPersistentRDDs().size()
+    for name, rows, want in (("some", odd + twice, [(5, 1, 2.0)]), ("none", odd, [])):
+        _raw(spark, rows).write.parquet(f"{scratch}/{name}/raw")
+        topic = Topic("txn-clean", folder=f"{scratch}/{name}/topic")
+        table = pipelines.drops_to_serving(spark, f"{scratch}/{name}/raw", f"{scratch}/{name}/clean", topic, f"{scratch}/{name}/run", "2025-01-01")
+        assert [(r["customer_id"], r["date"].day, r["transaction_amount"]) for r in table.collect()] == want
+        assert spark.read.parquet(f"{scratch}/{name}/clean").count() == 2 * len(want)
+    assert len(plans) == 4 and all("InMemoryTableScan" in plan for plan in plans)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
+
+
 def test_content_is_shuffled_once_to_compare_it(spark):
     clean = clean_transactions(_raw(spark, DELIVERIES), "2025-01-01", keep=("source_file", "line_no"))
     plan = purchase_changes(clean)._jdf.queryExecution().executedPlan().toString()
