@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests import brute
 from txnflow.plans import upkeep
+from txnflow.schemas import RAW_FIELDS
 from txnflow.sources.csv_lines import typed_landing_rows
 from txnflow.sources.parquet import read_table
 
@@ -22,6 +23,27 @@ def test_held_drops_are_kept_apart(spark, small_tables, scratch):
     assert held == {d: r["rows"] for d, r in status.items() if r["status"] != "loaded"}
 
 
+def test_rows_delivered_twice_are_found_once_for_checks_and_tables(spark, scratch, monkeypatch):
+    plans, replace = [], upkeep.replace_table
+
+    def noting(rows, path):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        replace(rows, path)
+
+    monkeypatch.setattr(upkeep, "replace_table", noting)
+    # Made-up rows: four good ones, one of them twice, then a drop whose rows lack an id, a name or every text; and an undated file.
+    good, empty = ("1", "Ann", "Lee", "F", "1990-01-01", "5", "2024-01-01", "Shop", "Food"), (None,) * 9
+    first = [(*good, "incoming/2024-02-01/a.csv", line) for line in (1, 2, 3, 4, 4)]
+    second = [(*row, "incoming/2024-02-02/a.csv", 1) for row in ((None, *good[1:]), (*good[:1], None, *good[2:]), empty, empty)]
+    schema = ", ".join(f"{f} string" for f in (*RAW_FIELDS, "source_file")) + ", line_no long"
+    raw = spark.createDataFrame([*first, *second, (*good, "incoming/late/a.csv", 1)], schema)
+    for name, rows, want in (("some", raw, {("2024-02-01", 4, 4, "loaded"), ("2024-02-02", 3, 0, "dirty")}), ("none", raw.where("false"), set())):
+        checks = upkeep.gated_drop_load(spark, rows, f"{scratch}/{name}", "2025-01-01")
+        assert {(str(r["drop_date"]), r["rows"], r["clean_rows"], r["status"]) for r in checks.collect()} == want
+    assert spark.read.parquet(f"{scratch}/some/clean").count() == 4 and spark.read.parquet(f"{scratch}/some/held").count() == 3
+    assert len(plans) == 4 and all("InMemoryTableScan" in plan for plan in plans)
+
+
 def test_second_backfill_adds_nothing(spark, odd_tables, scratch):
     landing, serving = (read_table(spark, odd_tables, t) for t in ("txn_landing", "serving_txn"))
     missing = landing.join(serving, ["customer_id", "date"], "left_anti").count()

gated_drop_load: find rows delivered twice once

Symptom: All raw rows were shuffled three times to find those delivered twice: for the checks, for the loaded drops and for the held ones.
Evidence: On ten times sf0.1 the run shuffled 1052 MB, 289 to 294 MB of it in each such pass, and read 7608546 rows for 2535079 raw ones.
Fix: The rows without repeats are kept on the executors' disks until the checks and both tables are written. What remains is that one shuffle and the one that gathers each drop date for writing.
Effect: at 1 GB of input CPU 1537 -> 1225 s, shuffle 10.80 -> 4.83 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 3.48 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 10437 -> 6476 s, shuffle 57.77 -> 26.41 GB, spill 40.12 -> 13.47 GB, read 7.00 -> 22.19 GB, longest task 71 -> 66 s, peak JVM execution memory of a task 940 -> 906 MB; with hot keys, at 1 GB of input CPU 1609 -> 1343 s, shuffle 10.59 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 3.42 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -44,14 +45,18 @@ def gated_drop_load(spark: SparkSession, raw: DataFrame, root: str, run_date=Non
     twice under one file and line count once.
     """
     dated = raw.select(*RAW_FIELDS, "source_file", "line_no").distinct().withColumn("drop_date", drop_date(F.col("source_file")))
-    dated = dated.where("drop_date is not null")
-    replace_table(drop_checks(dated, **limits), f"{root}/checks")
-    checks = spark.read.parquet(f"{root}/checks")
-    judged = dated.join(checks.select("drop_date", "status"), "drop_date")
-    loaded = clean_transactions(judged.where("status = 'loaded'"), run_date, keep=("drop_date",))
-    # Adaptive execution splits a very large slice over several writers and merges small ones.
-    loaded.hint("rebalance", "drop_date").write.mode("overwrite").partitionBy("drop_date").parquet(f"{root}/clean")
-    replace_table(judged.where("status != 'loaded'"), f"{root}/held")
+    # Finding rows delivered twice shuffles all of them: done once, and kept on disk for the checks and both tables.
+    dated = dated.where("drop_date is not null").persist(StorageLevel.DISK_ONLY)
+    try:
+        replace_table(drop_checks(dated, **limits), f"{root}/checks")
+        checks = spark.read.parquet(f"{root}/checks")
+        judged = dated.join(checks.select("drop_date", "status"), "drop_date")
+        loaded = clean_transactions(judged.where("status = 'loaded'"), run_date, keep=("drop_date",))
+        # Adaptive execution splits a very large slice over several writers and merges small ones.
+        loaded.hint("rebalance", "drop_date").write.mode("overwrite").partitionBy("drop_date").parquet(f"{root}/clean")
+        replace_table(judged.where("status != 'loaded'"), f"{root}/held")
+    finally:
+        dated.unpersist()
     return checks
 
 
