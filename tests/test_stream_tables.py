@@ -86,6 +86,9 @@ def test_keyed_table_looks_up_keys_and_earlier_content(spark, scratch, buckets):
     assert set(map(tuple, table.lookup(wanted).collect())) == {("a", 4), (None, 2)}
     assert set(map(tuple, table.lookup(wanted, before=1).collect())) == {("a", 1), (None, 2)}
     assert table.read(before=0).count() == 0
+    fresh = spark.createDataFrame([("a", 6, 5), (None, 7, 1), ("c", 8, 5), ("z", 9, 5)], "k string, v int, at long")
+    assert set(map(tuple, table.lookup(wanted, fresh=fresh).collect())) == {("a", 6), (None, 2), ("z", 9)}
+    assert set(map(tuple, table.lookup(wanted, before=0, fresh=fresh).collect())) == {("a", 6), (None, 7), ("z", 9)}
     table.compact()
     assert set(map(tuple, table.read().collect())) == {("a", 4), (None, 2), ("b", 3), ("c", 5)}
     assert set(map(tuple, table.read(before=1).collect())) == {("a", 1), (None, 2), ("b", 3)}
@@ -133,3 +136,25 @@ def test_refunds_find_purchases_that_arrive_later(spark, scratch):
     tables = _run_steps(spark, scratch, steps, lambda records, root: sessions.start_refund_matching(spark, records, root, f"{root}/checkpoint", buckets=3))
     found = [{r["offset"]: (r["purchase_offset"], r["purchase_amount"]) for r in sessions.current_matches(t).collect()} for t in tables]
     assert found == [{10: (12, 9.0), 11: (None, None)}, {10: (14, 5.0), 11: (None, None)}, {1: (2, 5.0), 11: (None, None)}]
+
+
+def test_only_accounts_with_refunds_are_matched(spark, scratch, monkeypatch):
+    matched, match = [], sessions.match_refunds
+
+    def noting(entries, window_days):
+        matched.append((sorted((r["customer_id"], r["offset"]) for r in entries.collect()), entries.is_cached))
+        return match(entries, window_days)
+
+    monkeypatch.setattr(sessions, "match_refunds", noting)
+    # Made-up records: refunds without a merchant, copies, and at last a text that is deliberately no JSON.
+    no_merchant = _purchase("2023-03-01", "-5", customer=3).replace('"Shop"', "null")
+    steps = [
+        [(10, 5, _purchase("2023-03-01", "-5")), (11, 5, _purchase("2023-02-01", "9", customer=2)), (12, 5, no_merchant), (13, 5, no_merchant)],
+        [(14, 5, _purchase("2023-02-20", "6")), (15, 5, _purchase("2023-02-20", "6")), (16, 5, _purchase("2023-02-20", "5", customer=2))],
+        [(17, 5, _purchase("2023-02-25", "null")), (18, 5, "no object")],
+    ]
+    tables = _run_steps(spark, scratch, steps, lambda records, root: sessions.start_refund_matching(spark, records, root, f"{root}/checkpoint", buckets=3))
+    found = [{r["offset"]: r["purchase_offset"] for r in sessions.current_matches(t).collect()} for t in tables]
+    assert found == [{10: None, 12: None}, {10: 14, 12: None}, {10: 14, 12: None}]
+    # Customer 2 never had a refund. Each start also asks for the columns of no entries.
+    assert [rows for rows, kept in matched if kept] == [[(1, 10), (3, 12)], [(1, 10), (1, 14)], []]

@@ -7,7 +7,8 @@ writes what has changed. Nothing is dropped as late.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,6 +34,16 @@ def _started(stream: DataFrame, load: Callable[[DataFrame, int], None], checkpoi
     return writer.option("checkpointLocation", checkpoint).trigger(processingTime=trigger).start()
 
 
+@contextmanager
+def _kept(rows: DataFrame) -> Iterator[DataFrame]:
+    """Rows that are worked out once for all uses inside the block."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def _in_batch(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn("_batch", F.lit(batch_id).cast("bigint"))
 
@@ -141,13 +152,13 @@ def start_refund_matching(
     matches.create(match_refunds(empty, window_days))
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        fresh = entries(batch).persist()
-        try:
-            known.write_changes(_in_batch(fresh, batch_id), batch_id)
-            concerned = known.lookup(fresh, before=batch_id + 1)
-            matches.write_changes(_in_batch(match_refunds(concerned, window_days), batch_id), batch_id)
-        finally:
-            fresh.unpersist()
+        with _kept(_in_batch(entries(batch), batch_id)) as fresh:
+            # Of the accounts in the batch, only those with a refund, new or known, have anything to match.
+            refunds = known.lookup(fresh, before=batch_id).unionByName(fresh.select(*ENTRY)).where("amount < 0")
+            with _kept(refunds.select(*account).distinct()) as refunded, _kept(known.lookup(refunded, before=batch_id, fresh=fresh)) as concerned:
+                matches.write_changes(_in_batch(match_refunds(concerned, window_days), batch_id), batch_id)
+            # The batch has one row per key and value. Written last, so that no task buffers a file beside the stream's state.
+            known.write_changes(fresh, batch_id, one_per_key=True)
 
     return _started(copies, load, checkpoint, trigger, "update"), matches
 
